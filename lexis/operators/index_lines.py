@@ -105,9 +105,10 @@ def explode_lines(parsed: DataFrame) -> DataFrame:
     ``pos`` is the 1-based position in the line; repeated docs and repeated
     lines stay repeated.
     """
-    return valid_lines(parsed).select(
-        "line_id", "term", "df", F.posexplode("postings").alias("_pos", "_p")
-    ).select(
+    exploded = valid_lines(parsed).select(
+        "line_id", "term", "df", F.posexplode_outer("postings").alias("_pos", "_p")
+    )
+    return exploded.where(F.col("_pos").isNotNull()).select(
         "line_id",
         (F.col("_pos") + 1).cast("int").alias("pos"),
         "term",
@@ -165,7 +166,10 @@ def latest_line_per_term(parsed: DataFrame) -> DataFrame:
 
 def chosen_postings(latest: DataFrame) -> DataFrame:
     """The postings of the current lines: ``term, doc, tf, df`` (doubles as parsed)."""
-    return latest.select("term", "df", F.inline("postings")).select("term", "doc", "tf", "df")
+    # The outer form keeps Spark from inferring a size filter below this point,
+    # which would re-evaluate the in-place posting sort once per posting.
+    exploded = latest.select("term", "df", F.inline_outer("postings"))
+    return exploded.where(F.col("doc").isNotNull()).select("term", "doc", "tf", "df")
 
 
 def chosen_terms(latest: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ def term_frequencies(corpus: DataFrame, pattern: str = TERM_PATTERN, fold_case:
     """``term, doc, tf``: occurrences of each term in each document.
 
     Documents without terms add nothing; identical texts under different ids
-    give separate rows.
+    give separate rows. The outer explode keeps Spark from inferring a
+    ``size(terms) > 0`` filter, which would tokenise every text twice.
     """
-    tokens = corpus.select("doc", F.explode(terms_of("text", pattern, fold_case)).alias("term"))
-    return tokens.groupBy("term", "doc").agg(F.count(F.lit(1)).alias("tf"))
+    tokens = corpus.select("doc", F.explode_outer(terms_of("text", pattern, fold_case)).alias("term"))
+    return tokens.where(F.col("term").isNotNull()).groupBy("term", "doc").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def document_frequencies(tf: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def corpus_document_frequencies(
     """
     distinct_terms = F.array_distinct(terms_of("text", pattern, fold_case))
     return (
-        corpus.select(F.explode(distinct_terms).alias("term"))
+        corpus.select(F.explode_outer(distinct_terms).alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("df"))
     )

@@ -93,7 +93,13 @@ def searchable(weighted: DataFrame) -> DataFrame:
 
 
 def _as_timestamp(written_at: _dt.datetime | str):
-    return F.lit(written_at).cast("timestamp")
+    """A timestamp literal for an instant; naive times and text are taken as UTC."""
+    if isinstance(written_at, str):
+        written_at = _dt.datetime.fromisoformat(written_at)
+    if written_at.tzinfo is None:
+        written_at = written_at.replace(tzinfo=_dt.timezone.utc)
+    micros = round(written_at.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def postings_to_cells(postings: DataFrame, written_at: _dt.datetime | str) -> DataFrame:
@@ -132,7 +138,8 @@ def lines_to_cells(latest: DataFrame, written_at: _dt.datetime | str) -> DataFra
         F.lit(DF_QUALIFIER).alias("qualifier"),
         F.col("df").alias("value"),
     )
-    tf = latest.select("term", F.inline("postings")).select(
+    exploded = latest.select("term", F.inline_outer("postings")).where(F.col("doc").isNotNull())
+    tf = exploded.select(
         "term", F.lit(TF_FAMILY).alias("family"), F.col("doc").alias("qualifier"), F.col("tf").alias("value")
     )
     return dfs.unionByName(tf).withColumn("written_at", ts)

@@ -31,7 +31,7 @@ TOP_K = 10
 KEYWORDS_PER_DOCUMENT = 5
 SEARCH_WORDS = 2
 FILTER_WORDS = 3
-WRITE_TIME = "2011-12-31 00:00:00"
+WRITE_TIME = "2011-12-31T00:00:00+00:00"
 
 
 def _corpus(spark: SparkSession, tables: str) -> DataFrame:
