@@ -3,9 +3,11 @@
 A window with no partition (or with one hot partition) sorts every row in a
 single task. Instead the rows are range-partitioned and sorted by the order,
 numbered inside each task, and shifted by the row counts of the tasks before
-them. Only those counts (one per task) travel to a broadcast; the rows are
-materialised once in the session's checkpoint folder so that both reads see
-the same partitions.
+them. Only those counts (one per task) travel to a broadcast. The input is
+written once to the session's shared folder, so the sort's sampling pass
+reads a table instead of recomputing the plan, and the sorted rows are
+written once more carrying their task number and position, so the counts and
+the final rows come from the same data.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexis.session import new_run_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -24,8 +28,12 @@ def _number_globally(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     ``order`` must be a total order (break ties with a key) so that the
     numbering is repeatable.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_run_dir(spark, "rank")
+    df.write.parquet(f"{folder}/input")
+    staged = spark.read.parquet(f"{folder}/input")
+    staged.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(f"{folder}/numbered")
+    ordered = spark.read.parquet(f"{folder}/numbered")
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

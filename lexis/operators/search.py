@@ -44,6 +44,25 @@ def ordered_sum(term: str = "term", weight: str = "weight") -> Column:
     return F.aggregate(items, F.lit(0.0).cast("double"), lambda acc, x: acc + x["w"])
 
 
+# Queries with at most this many distinct words are summed through fixed
+# slots (a plain hash aggregate); longer ones through an ordered list.
+MAX_SLOTS = 32
+
+
+def slot_sum(n_slots: int, pos: str = "pos", weight: str = "weight") -> tuple[list[Column], Column]:
+    """Aggregates that keep each word's weight in its own slot, and their sum.
+
+    ``pos`` is the word's 0-based place among the query's distinct words in
+    ascending order. The sum adds the slots in that order, so it equals the
+    ordered fold bit for bit; a missing slot adds 0.0, which changes nothing.
+    """
+    slots = [F.max(F.when(F.col(pos) == k, F.col(weight))).alias(f"_w{k}") for k in range(n_slots)]
+    total = F.lit(0.0).cast("double")
+    for k in range(n_slots):
+        total = total + F.coalesce(F.col(f"_w{k}"), F.lit(0.0))
+    return slots, total
+
+
 def filter_terms(postings: DataFrame, words: Iterable[str]) -> DataFrame:
     """Postings whose term is one of ``words``; pushed to the scan when reading Parquet."""
     return postings.where(F.col("term").isin(query_words(words)))
@@ -55,8 +74,16 @@ def score_documents(weighted: DataFrame, words: Iterable[str]) -> DataFrame:
     ``matched`` counts the distinct words the doc holds and ``score`` sums their
     weights in word order. Postings with a null weight never match.
     """
-    hits = filter_terms(weighted, words).where(F.col("weight").isNotNull())
-    return hits.groupBy("doc").agg(ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched"))
+    distinct = query_words(words)
+    hits = filter_terms(weighted, distinct).where(F.col("weight").isNotNull())
+    if len(distinct) > MAX_SLOTS:
+        return hits.groupBy("doc").agg(ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched"))
+    place = F.lit(None).cast("int")
+    for k, word in enumerate(distinct):
+        place = F.when(F.col("term") == word, F.lit(k)).otherwise(place)
+    slots, total = slot_sum(len(distinct))
+    scored = hits.withColumn("pos", place).groupBy("doc").agg(*slots, F.count(F.lit(1)).alias("matched"))
+    return scored.select("doc", total.alias("score"), "matched")
 
 
 def require_all_terms(scored: DataFrame, n_words: int) -> DataFrame:
@@ -102,8 +129,13 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_words(requests: DataFrame) -> DataFrame:
-    """``query_id, term``: the distinct words of every distinct request."""
-    return distinct_requests(requests).select("query_id", F.explode(F.array_distinct("terms")).alias("term"))
+    """``query_id, term, pos``: the distinct words of every distinct request.
+
+    ``pos`` is the word's 0-based place in the request's sorted distinct words.
+    """
+    return distinct_requests(requests).select(
+        "query_id", F.posexplode(F.array_sort(F.array_distinct("terms"))).alias("pos", "term")
+    )
 
 
 def word_counts(requests: DataFrame) -> DataFrame:
@@ -116,7 +148,18 @@ def word_counts(requests: DataFrame) -> DataFrame:
 def search_batch(weighted: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer a table of requests ``query_id, terms`` in one job.
 
-    Returns ``query_id, doc, score, rank``. Each request is driven by its
+    Returns ``query_id, doc, score, rank``: the hits of ``batch_hits`` ranked
+    within each request by score descending, then doc ascending.
+    """
+    return rank_within(batch_hits(weighted, requests), ["query_id"], rank_order()).select(
+        "query_id", "doc", "score", "rank"
+    )
+
+
+def batch_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:
+    """Unranked hits ``query_id, doc, score`` of a table of requests.
+
+    Each request is driven by its
     rarest word: only the docs holding that word are candidates, and each
     candidate is checked against the request's other words with a join on
     (term, doc). So a request never drags in the whole posting list of a
@@ -140,13 +183,19 @@ def search_batch(weighted: DataFrame, requests: DataFrame) -> DataFrame:
     candidates = drivers.join(usable.select("term", "doc"), "term").select("query_id", "doc")
     probes = candidates.join(words, "query_id")
     matched = probes.join(usable, ["term", "doc"])
-    scored = matched.groupBy("query_id", "doc").agg(
-        ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched")
-    )
-    hits = scored.join(counts, "query_id").where(F.col("matched") == F.col("words")).select(
+    longest = counts.agg(F.max("words")).first()[0] or 0
+    if longest <= MAX_SLOTS:
+        slots, total = slot_sum(int(longest))
+        scored = matched.groupBy("query_id", "doc").agg(*slots, F.count(F.lit(1)).alias("matched")).select(
+            "query_id", "doc", total.alias("score"), "matched"
+        )
+    else:
+        scored = matched.groupBy("query_id", "doc").agg(
+            ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched")
+        )
+    return scored.join(counts, "query_id").where(F.col("matched") == F.col("words")).select(
         "query_id", "doc", "score"
     )
-    return rank_within(hits, ["query_id"], rank_order()).select("query_id", "doc", "score", "rank")
 
 
 def ranked_lists(hits: DataFrame, requests: DataFrame, no_hits: str = NO_HITS_TEXT) -> DataFrame:

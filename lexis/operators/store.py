@@ -41,12 +41,17 @@ def current_cells(cells: DataFrame) -> DataFrame:
 
     ``term, family, qualifier, value, written_at, versions``: value and time of
     the cell's latest version; ``versions`` counts distinct write times
-    (identical rows are one version). Keys compare exactly.
+    (identical rows are one version). Keys compare exactly. Copies of a version
+    are folded first (partial aggregation keeps that cheap), then the newest
+    version of each cell is kept; both aggregates are keyed by the document
+    name as well as the term, so the hot term is spread over many tasks.
     """
-    return cells.groupBy("term", "family", "qualifier").agg(
+    keys = ["term", "family", "qualifier"]
+    versions = cells.groupBy(*keys, "written_at").agg(F.max("value").alias("value"))
+    return versions.groupBy(*keys).agg(
         F.max_by("value", "written_at").alias("value"),
         F.max("written_at").alias("written_at"),
-        F.size(F.collect_set("written_at")).cast("long").alias("versions"),
+        F.count(F.lit(1)).alias("versions"),
     )
 
 

@@ -83,7 +83,8 @@ def export_index_text(
     """Write an index as text lines; report postings that cannot be written.
 
     The report (``term, doc, reason``) is written first; if it is not empty
-    and ``skip_unwritable`` is false the export stops with an error.
+    and ``skip_unwritable`` is false the export stops with an error. Returns
+    the written lines read back as ``term, line``.
     """
     lines, left_out = index_text_lines(postings)
     left_out.write.mode("overwrite").parquet(report_path)
@@ -92,7 +93,13 @@ def export_index_text(
     if bad and not skip_unwritable:
         raise RejectedInputError(f"{bad} postings cannot be written as text; see {report_path}")
     write_lines(lines, out_path)
-    return lines
+    return read_back_lines(spark, out_path)
+
+
+def read_back_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Written index lines as ``term, line``; the term is the text before the first tab."""
+    text = spark.read.text(path)
+    return text.select(F.regexp_extract("value", r"^([^\t]*)\t", 1).alias("term"), F.col("value").alias("line"))
 
 
 def store_text_lines(current: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,7 +152,7 @@ def export_store_text(current: DataFrame, out_path: str, report_path: str) -> Da
     lines, left_out = store_text_lines(current)
     left_out.write.mode("overwrite").parquet(report_path)
     write_lines(lines, out_path)
-    return lines
+    return read_back_lines(_spark(current), out_path)
 
 
 def quarantine_lines(lines: DataFrame, parsed: DataFrame, quarantine_path: str, skip_rejects: bool) -> int:
@@ -210,7 +217,6 @@ def search_index_lines(
     parsed = il.parse_index_lines(lines)
     postings = il.chosen_postings(il.latest_lines(parsed, distinct))
     ranked = se.search(ix.weigh_postings(postings), distinct)
-    ranked = ranked.checkpoint(eager=True)
     write_lines(
         ranked.select(F.concat_ws("\t", "doc", F.col("score").cast("string")).alias("line")), results_path
     )
@@ -225,7 +231,6 @@ def rank_saved_scores(lines: DataFrame, ranking_path: str) -> DataFrame:
     newest valid score counts.
     """
     ranked = sl.rank_scores(sl.latest_score_per_doc(sl.parse_score_lines(lines)))
-    ranked = ranked.checkpoint(eager=True)
     sl.ranking_line(ranked).coalesce(1).write.mode("overwrite").text(ranking_path)
     return ranked
 
@@ -233,8 +238,9 @@ def rank_saved_scores(lines: DataFrame, ranking_path: str) -> DataFrame:
 def answer_requests(weighted: DataFrame, requests: DataFrame, out_path: str) -> DataFrame:
     """Answer a table of requests in one job and write the hits as a table.
 
-    The hits ``query_id, doc, score, rank`` are written clustered by query.
+    The hits ``query_id, doc, score, rank`` are written sorted by query and
+    rank within each file; replacing earlier output.
     """
     hits = se.search_batch(weighted, requests)
-    write_clustered(hits, out_path, cluster_by=("query_id", "rank"))
+    hits.sortWithinPartitions("query_id", "rank").write.mode("overwrite").parquet(out_path)
     return _spark(weighted).read.parquet(out_path)

@@ -49,6 +49,28 @@ def _widest_terms(postings: DataFrame, n: int) -> list[str]:
     return [r["term"] for r in rows]
 
 
+def _stored(spark: SparkSession, postings: DataFrame, label: str) -> DataFrame:
+    """Write postings once, sorted by (term, doc) within each file, and continue
+    from the table.
+
+    Searches then skip row groups without their words, and the several
+    branches of a plan share one materialised input instead of recomputing it.
+    The rows keep the partitioning they come with (the df join already grouped
+    them by term), so this costs no extra shuffle or sampling pass.
+    """
+    path = new_run_dir(spark, label)
+    postings.sortWithinPartitions("term", "doc").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _stored_index(spark: SparkSession, tables: str) -> DataFrame:
+    return jobs.index_corpus(_corpus(spark, tables), new_run_dir(spark, "index"))
+
+
+def _stored_store(spark: SparkSession, tables: str) -> DataFrame:
+    return _stored(spark, _store(spark, tables), "store")
+
+
 def _chosen_index_postings(spark: SparkSession, tables: str) -> DataFrame:
     parsed = il.parse_index_lines(src.read_index_lines(spark, tables))
     return il.chosen_postings(il.latest_lines(parsed))
@@ -59,7 +81,7 @@ def _store(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _searchable_store(spark: SparkSession, tables: str) -> DataFrame:
-    return st.searchable(st.weigh_store_postings(_store(spark, tables)))
+    return st.searchable(st.weigh_store_postings(_stored_store(spark, tables)))
 
 
 # ----------------------------------------------------------------- corpus index
@@ -117,7 +139,7 @@ def weigh_corpus_files(spark: SparkSession, tables: str) -> DataFrame:
 def export_index_text(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "export-index")
     return jobs.export_index_text(
-        _index(spark, tables), f"{run}/lines", f"{run}/left_out", skip_unwritable=True
+        _stored_index(spark, tables), f"{run}/lines", f"{run}/left_out", skip_unwritable=True
     )
 
 
@@ -133,7 +155,7 @@ def approx_top_terms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _corpus_weights(spark: SparkSession, tables: str) -> DataFrame:
-    return ix.weigh_postings(_index(spark, tables))
+    return ix.weigh_postings(_stored_index(spark, tables))
 
 
 def search_corpus(spark: SparkSession, tables: str) -> DataFrame:
@@ -204,7 +226,7 @@ def search_index_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def search_index_lines_batch(spark: SparkSession, tables: str) -> DataFrame:
-    weighted = ix.weigh_postings(_chosen_index_postings(spark, tables))
+    weighted = ix.weigh_postings(_stored(spark, _chosen_index_postings(spark, tables), "chosen-lines"))
     return jobs.answer_requests(
         weighted, src.read_search_requests(spark, tables), new_run_dir(spark, "lines-answers")
     )
@@ -263,7 +285,7 @@ def search_term_store(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def intersect_store_hits(spark: SparkSession, tables: str) -> DataFrame:
-    weighted = st.weigh_store_postings(_store(spark, tables))
+    weighted = st.weigh_store_postings(_stored_store(spark, tables))
     a, b = _widest_terms(weighted.where(F.col("weight").isNotNull()), 2)
     return se.intersect_hits(weighted, a, b)
 
@@ -276,13 +298,13 @@ def answer_search_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 def ranked_list_per_request(spark: SparkSession, tables: str) -> DataFrame:
     requests = src.read_search_requests(spark, tables)
-    hits = se.search_batch(_searchable_store(spark, tables), requests)
+    hits = answer_search_requests(spark, tables)
     return se.ranked_lists(hits, requests)
 
 
 def request_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
     requests = src.read_search_requests(spark, tables)
-    hits = se.search_batch(_searchable_store(spark, tables), requests)
+    hits = answer_search_requests(spark, tables)
     return se.hit_counts(hits, requests)
 
 
@@ -345,11 +367,9 @@ def stream_load_index_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_answer_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "stream-answers")
-    store_path = f"{run}/store"
-    _searchable_store(spark, tables).write.parquet(store_path)
     sj.answer_requests_stream(
         spark,
-        spark.read.parquet(store_path),
+        _searchable_store(spark, tables),
         src.table_path(tables, "search_requests"),
         f"{run}/out",
         f"{run}/checkpoint",

@@ -70,22 +70,45 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster can run at once.
+
+    A Parquet file with one row group is read by one task, so per-row work on
+    it (tokenising, parsing lines) would run serially. Such a scan is dealt
+    round-robin to ``min_partitions`` partitions (default: the context's
+    parallelism). A scan that already has enough splits is left alone, so
+    large inputs pay no extra shuffle. Filters and column pruning still reach
+    the scan below the exchange.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
     """Read one table of a folder with its declared schema when it has one."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_out else df
 
 
 def read_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text files to index: ``path`` is the document's identity, ``text`` its content."""
-    return read_table(spark, tables_dir, "corpus_files")
+    """Text files to index: ``path`` is the document's identity, ``text`` its content.
+
+    Tokenising is the heaviest per-row work, so a scan with too few splits is spread.
+    """
+    return read_table(spark, tables_dir, "corpus_files", spread_out=True)
 
 
 def read_index_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines of an exported text index with their position ``line_id``."""
-    return read_table(spark, tables_dir, "index_lines")
+    """Raw lines of an exported text index with their position ``line_id``.
+
+    Parsing posting lists is heavy per-row work, so a scan with too few splits is spread.
+    """
+    return read_table(spark, tables_dir, "index_lines", spread_out=True)
 
 
 def read_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
