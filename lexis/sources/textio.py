@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 
 def read_corpus_text(spark: SparkSession, path: str, doc: str = "path") -> DataFrame:
-    """Read every file under ``path`` whole, one row per file: ``doc, text``.
+    """Read every file under ``path`` (sub-folders included) whole, one row per
+    file: ``doc, text``.
 
     ``doc`` is the file's full path (``"path"``) or its base name (``"name"``).
     Names may repeat across folders, so the path is the safe identity. Spark
     reports file locations URL-encoded; they are decoded here. Empty files
     yield no row.
     """
-    raw = spark.read.text(path, wholetext=True).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.col("value").alias("text"), F.col("_metadata.file_path").alias("_location")
     )
     decoded = F.url_decode(F.replace(F.col("_location"), F.lit("+"), F.lit("%2B")))
