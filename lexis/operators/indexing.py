@@ -212,3 +212,9 @@ def approximate_top_terms(dfs_estimate: DataFrame, k: int) -> DataFrame:
     """The ``k`` terms with the largest estimated df: ``term, df_estimate, rank``."""
     order = [F.col("df_estimate").desc(), F.col("term").asc()]
     return top_rows(dfs_estimate, order, k).select("term", "df_estimate", "rank")
+
+
+def explode_postings(index: DataFrame) -> DataFrame:
+    """Flat postings ``term, doc, tf, df`` from a nested index (one row per term)."""
+    exploded = index.select("term", "df", F.inline_outer("postings"))
+    return exploded.where(F.col("doc").isNotNull()).select("term", "doc", "tf", "df")

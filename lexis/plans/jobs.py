@@ -20,7 +20,7 @@ from lexis.operators import score_lines as sl
 from lexis.operators import search as se
 from lexis.operators import store as st
 from lexis.sinks.tables import write_clustered
-from lexis.sinks.textio import write_lines
+from lexis.sinks.textio import write_lines, write_ranking_text, write_scores_text
 
 
 class RejectedInputError(ValueError):
@@ -217,10 +217,8 @@ def search_index_lines(
     parsed = il.parse_index_lines(lines)
     postings = il.chosen_postings(il.latest_lines(parsed, distinct))
     ranked = se.search(ix.weigh_postings(postings), distinct)
-    write_lines(
-        ranked.select(F.concat_ws("\t", "doc", F.col("score").cast("string")).alias("line")), results_path
-    )
-    sl.ranking_line(ranked).coalesce(1).write.mode("overwrite").text(ranking_path)
+    write_scores_text(ranked, results_path)
+    write_ranking_text(sl.ranking_line(ranked), ranking_path)
     return ranked
 
 
@@ -231,7 +229,7 @@ def rank_saved_scores(lines: DataFrame, ranking_path: str) -> DataFrame:
     newest valid score counts.
     """
     ranked = sl.rank_scores(sl.latest_score_per_doc(sl.parse_score_lines(lines)))
-    sl.ranking_line(ranked).coalesce(1).write.mode("overwrite").text(ranking_path)
+    write_ranking_text(sl.ranking_line(ranked), ranking_path)
     return ranked
 
 

@@ -221,3 +221,9 @@ def test_rank_within_groups_spans_partitions(spark):
         rows.sort()
         assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
         assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+
+
+def test_explode_nested_index_gives_flat_postings(corpus):
+    flat = ix.build_index(corpus)
+    back = ix.explode_postings(ix.nest_postings(flat))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, flat.collect()))
