@@ -37,8 +37,14 @@ def term_frequencies(corpus: DataFrame, pattern: str = TERM_PATTERN, fold_case:
 
 
 def document_frequencies(tf: DataFrame) -> DataFrame:
-    """``term, df`` from postings: the number of documents holding each term."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """``term, df`` from postings: the number of documents holding each term.
+
+    Counting the postings with ``tf > 0`` (all of them) rather than rows keeps
+    the tf aggregate intact in this branch, so the plan that joins df back to
+    the postings reuses one tokenising shuffle for both sides instead of
+    tokenising every text twice.
+    """
+    return tf.groupBy("term").agg(F.count(F.when(F.col("tf") > 0, 1)).alias("df"))
 
 
 def corpus_document_frequencies(
@@ -129,33 +135,28 @@ def document_term_counts(corpus: DataFrame, pattern: str = TERM_PATTERN, fold_ca
 def corpus_summary(corpus: DataFrame, pattern: str = TERM_PATTERN, fold_case: bool = True) -> DataFrame:
     """One row: documents, empty_documents, tokens, terms, postings, top_term, top_df.
 
-    Document rows and term rows are stacked into one relation and folded by a
-    single global aggregate, so no join of one-row results is needed. Ties for
-    the top term go to the smallest term in binary order.
+    The text is tokenised once. Each document's distinct terms are exploded
+    with the document's token count riding on its first term (a document
+    without terms gives one row with a null term), then a partial aggregate per
+    term and one global aggregate give every figure, with no join. Ties for the
+    top term go to the smallest term in binary order.
     """
-    counts = document_term_counts(corpus, pattern, fold_case)
-    doc_rows = counts.select(
-        F.lit(1).alias("is_doc"),
-        F.col("tokens"),
-        F.col("terms").alias("doc_terms"),
-        F.lit(None).cast("string").alias("term"),
-        F.lit(None).cast("long").alias("df"),
-    )
-    dfs = corpus_document_frequencies(corpus, pattern, fold_case)
-    term_rows = dfs.select(
-        F.lit(0).alias("is_doc"),
-        F.lit(None).cast("long").alias("tokens"),
-        F.lit(None).cast("long").alias("doc_terms"),
-        "term",
-        "df",
+    terms = terms_of("text", pattern, fold_case)
+    per_doc = corpus.select(F.size(terms).cast("long").alias("_tokens"), F.array_distinct(terms).alias("_distinct"))
+    rows = per_doc.select("_tokens", F.posexplode_outer("_distinct").alias("_pos", "term"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    per_term = rows.groupBy("term").agg(
+        F.count("term").alias("df"),
+        F.count(F.when(first, 1)).alias("_docs"),
+        F.sum(F.when(first, F.col("_tokens")).otherwise(0)).alias("_tokens"),
     )
-    top = F.min(F.when(F.col("is_doc") == 0, F.struct((-F.col("df")).alias("neg_df"), F.col("term").alias("term"))))
-    summary = doc_rows.unionByName(term_rows).agg(
-        F.sum("is_doc").cast("long").alias("documents"),
-        F.sum(F.when((F.col("is_doc") == 1) & (F.col("tokens") == 0), 1).otherwise(0)).cast("long").alias(
+    top = F.min(F.when(F.col("term").isNotNull(), F.struct((-F.col("df")).alias("neg_df"), F.col("term").alias("term"))))
+    summary = per_term.agg(
+        F.coalesce(F.sum("_docs"), F.lit(0)).cast("long").alias("documents"),
+        F.coalesce(F.sum(F.when(F.col("term").isNull(), F.col("_docs"))), F.lit(0)).cast("long").alias(
             "empty_documents"
         ),
-        F.coalesce(F.sum("tokens"), F.lit(0)).cast("long").alias("tokens"),
+        F.coalesce(F.sum("_tokens"), F.lit(0)).cast("long").alias("tokens"),
         F.count("term").alias("terms"),
         F.coalesce(F.sum("df"), F.lit(0)).cast("long").alias("postings"),
         top.alias("_top"),
