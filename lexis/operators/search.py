@@ -174,15 +174,22 @@ def batch_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:
     per_query = sized.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count("_size").alias("_known"),
-        F.min(F.struct("_size", "term")).alias("_rarest"),
+        F.min(F.struct("_size", "term", "pos")).alias("_rarest"),
     )
     # A word without postings means the request has no hits.
     drivers = per_query.where(F.col("_n") == F.col("_known")).select(
-        "query_id", F.col("_rarest.term").alias("term")
+        "query_id", F.col("_rarest.term").alias("term"), F.col("_rarest.pos").alias("pos")
+    )
+    # Every doc of the rarest word is a candidate, already carrying that word's weight.
+    candidates = drivers.join(usable, "term").select("query_id", "doc", "term", "pos", "weight")
+    # The request's other words are probed per candidate with a join on (term, doc).
+    others = words.join(drivers.select("query_id", F.col("term").alias("_driver")), "query_id").where(
+        F.col("term") != F.col("_driver")
+    ).select("query_id", "term", "pos")
+    probes = candidates.select("query_id", "doc").join(others, "query_id")
+    matched = candidates.unionByName(
+        probes.join(usable, ["term", "doc"]).select("query_id", "doc", "term", "pos", "weight")
     )
-    candidates = drivers.join(usable.select("term", "doc"), "term").select("query_id", "doc")
-    probes = candidates.join(words, "query_id")
-    matched = probes.join(usable, ["term", "doc"])
     longest = counts.agg(F.max("words")).first()[0] or 0
     if longest <= MAX_SLOTS:
         slots, total = slot_sum(int(longest))

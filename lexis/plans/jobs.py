@@ -236,9 +236,9 @@ def rank_saved_scores(lines: DataFrame, ranking_path: str) -> DataFrame:
 def answer_requests(weighted: DataFrame, requests: DataFrame, out_path: str) -> DataFrame:
     """Answer a table of requests in one job and write the hits as a table.
 
-    The hits ``query_id, doc, score, rank`` are written sorted by query and
-    rank within each file; replacing earlier output.
+    The hits ``query_id, doc, score, rank`` are written in the order the
+    ranking produced them (by request, then rank), replacing earlier output.
     """
     hits = se.search_batch(weighted, requests)
-    hits.sortWithinPartitions("query_id", "rank").write.mode("overwrite").parquet(out_path)
+    hits.write.mode("overwrite").parquet(out_path)
     return _spark(weighted).read.parquet(out_path)
