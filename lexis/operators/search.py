@@ -159,11 +159,11 @@ def search_batch(weighted: DataFrame, requests: DataFrame) -> DataFrame:
 def batch_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:
     """Unranked hits ``query_id, doc, score`` of a table of requests.
 
-    Each request is driven by its
-    rarest word: only the docs holding that word are candidates, and each
-    candidate is checked against the request's other words with a join on
-    (term, doc). So a request never drags in the whole posting list of a
-    common word, and no join is keyed on a hot term alone.
+    Each request is led by its rarest word: only the docs holding that word
+    are candidates, and each candidate is checked against the request's other
+    words with a join on (term, doc). So a request never drags in the whole
+    posting list of a common word, and the probe join is keyed by document as
+    well as term, which spreads a hot term over many tasks.
     """
     usable = weighted.where(F.col("weight").isNotNull()).select("term", "doc", "weight")
     words = request_words(requests)
@@ -176,15 +176,15 @@ def batch_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:
         F.count("_size").alias("_known"),
         F.min(F.struct("_size", "term", "pos")).alias("_rarest"),
     )
-    # A word without postings means the request has no hits.
-    drivers = per_query.where(F.col("_n") == F.col("_known")).select(
+    # A word without postings means the request has no hits; the rarest word leads.
+    leads = per_query.where(F.col("_n") == F.col("_known")).select(
         "query_id", F.col("_rarest.term").alias("term"), F.col("_rarest.pos").alias("pos")
     )
     # Every doc of the rarest word is a candidate, already carrying that word's weight.
-    candidates = drivers.join(usable, "term").select("query_id", "doc", "term", "pos", "weight")
+    candidates = leads.join(usable, "term").select("query_id", "doc", "term", "pos", "weight")
     # The request's other words are probed per candidate with a join on (term, doc).
-    others = words.join(drivers.select("query_id", F.col("term").alias("_driver")), "query_id").where(
-        F.col("term") != F.col("_driver")
+    others = words.join(leads.select("query_id", F.col("term").alias("_lead")), "query_id").where(
+        F.col("term") != F.col("_lead")
     ).select("query_id", "term", "pos")
     probes = candidates.select("query_id", "doc").join(others, "query_id")
     matched = candidates.unionByName(
