@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lexis.functions.text import TERM_PATTERN, terms_of
 from lexis.operators.ranking import top_rows
+from lexis.operators.skew import join_per_key
 
 
 def corpus_from_files(corpus_files: DataFrame) -> DataFrame:
@@ -66,8 +67,12 @@ def corpus_document_frequencies(
 
 
 def attach_df(tf: DataFrame, df: DataFrame) -> DataFrame:
-    """Postings ``term, doc, tf, df``: each posting with its term's df."""
-    return tf.join(df, "term").select("term", "doc", "tf", "df")
+    """Postings ``term, doc, tf, df``: each posting with its term's df.
+
+    df is the term's number of postings, so terms held by very many documents
+    are known in advance and their postings are salted over several tasks.
+    """
+    return join_per_key(tf, df, "term", size="df", spread_by="doc").select("term", "doc", "tf", "df")
 
 
 def build_index(corpus: DataFrame, pattern: str = TERM_PATTERN, fold_case: bool = True) -> DataFrame:

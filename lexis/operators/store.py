@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexis.functions.lines import holds_separator, is_number, try_double
+from lexis.operators.skew import join_per_key
 
 TF_FAMILY = "tf"
 DF_FAMILY = "df"
@@ -74,7 +75,11 @@ def store_postings(current: DataFrame) -> DataFrame:
     dfs = _df_cells(current).select(
         "term", F.when(is_number("df_value"), try_double("df_value")).alias("df")
     )
-    return tf.join(dfs, "term", "left").select("term", "doc", "tf", "df")
+    # Per term: its stored df and how many tf cells it has, so hot terms can be salted.
+    sizes = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_cells"))
+    per_term = sizes.join(dfs, "term", "left")
+    joined = join_per_key(tf, per_term, "term", size="_cells", spread_by="doc", how="left")
+    return joined.select("term", "doc", "tf", "df")
 
 
 def lookup_terms(cells: DataFrame, words: Iterable[str]) -> DataFrame:
