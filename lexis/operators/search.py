@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lexis.operators.ranking import rank_by, rank_within, top_rows
 from lexis.operators.score_lines import NO_HITS_TEXT
+from lexis.operators.skew import join_per_key
 
 def rank_order() -> list[Column]:
     """Score descending, then doc ascending."""
@@ -178,10 +179,16 @@ def batch_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:
     )
     # A word without postings means the request has no hits; the rarest word leads.
     leads = per_query.where(F.col("_n") == F.col("_known")).select(
-        "query_id", F.col("_rarest.term").alias("term"), F.col("_rarest.pos").alias("pos")
+        "query_id",
+        F.col("_rarest.term").alias("term"),
+        F.col("_rarest.pos").alias("pos"),
+        F.col("_rarest._size").alias("_size"),
+    )
+    # Every doc of the rarest word is a candidate, already carrying that word's
+    # weight; a lead word with very many postings is salted over several tasks.
+    candidates = join_per_key(usable, leads, "term", size="_size", spread_by="doc").select(
+        "query_id", "doc", "term", "pos", "weight"
     )
-    # Every doc of the rarest word is a candidate, already carrying that word's weight.
-    candidates = leads.join(usable, "term").select("query_id", "doc", "term", "pos", "weight")
     # The request's other words are probed per candidate with a join on (term, doc).
     others = words.join(leads.select("query_id", F.col("term").alias("_lead")), "query_id").where(
         F.col("term") != F.col("_lead")

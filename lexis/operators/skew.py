@@ -29,14 +29,16 @@ def join_per_key(
     hot_rows: int = HOT_ROWS,
     buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Join ``big`` (many rows per ``key``) with ``per_key`` (one row per key).
+    """Join ``big`` (many rows per ``key``) with ``per_key`` (few rows per key).
 
     ``per_key[size]`` is the number of ``big`` rows of the key; ``spread_by``
     is a ``big`` column that varies within a key (a document id). ``how`` is
-    ``inner`` or ``left``.
+    ``inner`` or ``left``. Each ``big`` row lands on exactly one salt and each
+    ``per_key`` row is copied to every salt of its key, so the result equals
+    the plain join.
     """
     is_hot = F.col(size) > F.lit(hot_rows)
-    hot = per_key.where(is_hot).select(key, F.lit(True).alias("_hot"))
+    hot = per_key.where(is_hot).select(key, F.lit(True).alias("_hot")).distinct()
     flagged = big.join(F.broadcast(hot), key, "left")
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))).otherwise(F.lit(0))
     salted_big = flagged.withColumn("_salt", salt.cast("long")).drop("_hot")

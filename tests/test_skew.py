@@ -17,3 +17,17 @@ def test_salted_join_equals_plain_join(spark):
         plain = sorted(map(tuple, big.join(per_key, "term", how).select("term", "doc", "n").collect()))
         salted = join_per_key(big, per_key, "term", size="n", spread_by="doc", how=how, hot_rows=100, buckets=8)
         assert sorted(map(tuple, salted.select("term", "doc", "n").collect())) == plain
+
+
+def test_salted_join_with_several_rows_per_key(spark):
+    big = spark.range(0, 1000).select(
+        F.when(F.col("id") < 900, F.lit("hot")).otherwise(F.lit("cold")).alias("term"),
+        F.col("id").cast("string").alias("doc"),
+    )
+    leads = spark.createDataFrame(
+        [(1, "hot", 900), (2, "hot", 900), (3, "cold", 100), (4, "none", 0)], "query_id long, term string, n long"
+    )
+    plain = sorted(map(tuple, big.join(leads, "term").select("query_id", "doc").collect()))
+    salted = join_per_key(big, leads, "term", size="n", spread_by="doc", hot_rows=50, buckets=5)
+    assert sorted(map(tuple, salted.select("query_id", "doc").collect())) == plain
+    assert len(plain) == 1900
