@@ -1,2 +1,78 @@
-"""Prepares a table of documents for training: filter, deduplicate, decontaminate, mask, pack."""
-STAGES = []
+"""Prepares a table of documents for training: filter, deduplicate, decontaminate, mask, pack.
+
+Each stage reads what the one before it wrote. All but the last return the
+columns of ``documents``; the last returns where each piece of text lies in the
+training sequences. Rows without an id and rows that repeat one are told apart
+by their text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lexis.llm.decontamination import find_contamination
+from lexis.llm.near_duplicates import group_near_duplicates
+from lexis.llm.packing import pack_documents
+from lexis.llm.personal_data import find_spans, mask_spans
+from lexis.llm.quality_rules import let
+from lexis.llm.staging import read_documents, stage
+from lexis.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+
+# Identifies a row by id and text; rows that share it are equal in both.
+ROW_KEY = F.xxhash64("doc_id", "text")
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose toxicity score stays below the threshold."""
+    model = fit_toxicity(docs, _table(spark, sf_dir, "labels"))
+    return docs.where(score_toxicity(docs, model) < THRESHOLD)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id."""
+    groups = group_near_duplicates(docs.select(ROW_KEY.alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    rows = docs.select(ROW_KEY.alias("row_key"), "doc_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = groups.distinct().join(rows, "row_key").groupBy("component_id").agg(smallest["row_key"].alias("kept_key"))
+    row_key = "row_key" + "_" * max(map(len, docs.columns))
+    keyed = docs.withColumn(row_key, ROW_KEY)
+    return keyed.join(kept, F.col(row_key) == F.col("kept_key"), "left_semi").dropDuplicates([row_key]).select(docs.columns)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    found = find_contamination(docs.select(ROW_KEY.alias("doc_id"), "text"), _table(spark, sf_dir, "benchmark"))
+    return docs.join(found.select(F.col("doc_id").alias("found_key")).distinct(), ROW_KEY == F.col("found_key"), "left_anti")
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data and secrets replaced by their kind."""
+    masked = docs.withColumn("text", let(find_spans(docs), lambda spans: mask_spans(F.col("text"), spans)))
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack_documents(docs)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("decontamination", drop_contaminated),
+    ("personal data", mask_personal_data),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the ``documents`` table of a folder."""
+    docs = read_documents(spark, sf_dir)
+    for name, apply in STAGES:
+        docs = stage(apply(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -45,7 +45,7 @@ def _is_ip(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return F.length(_digits(value)).between(16, 19) & F.luhn_check(_digits(value))
+    return F.length(_digits(value)).between(16, 19) & F.call_function("luhn_check", _digits(value))
 
 
 def _is_phone(value: Column) -> Column:
