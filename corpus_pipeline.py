@@ -8,7 +8,7 @@ by their text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexis.llm.decontamination import find_contamination
@@ -19,8 +19,10 @@ from lexis.llm.quality_rules import let
 from lexis.llm.staging import read_documents, stage
 from lexis.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
-# Identifies a row by id and text; rows that share it are equal in both.
-ROW_KEY = F.xxhash64("doc_id", "text")
+
+def row_key() -> Column:
+    """Identifies a row by id and text; rows that share it are equal in both."""
+    return F.xxhash64("doc_id", "text")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,19 +37,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    groups = group_near_duplicates(docs.select(ROW_KEY.alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
-    rows = docs.select(ROW_KEY.alias("row_key"), "doc_id")
+    groups = group_near_duplicates(docs.select(row_key().alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    rows = docs.select(row_key().alias("row_key"), "doc_id")
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
     kept = groups.distinct().join(rows, "row_key").groupBy("component_id").agg(smallest["row_key"].alias("kept_key"))
-    row_key = "row_key" + "_" * max(map(len, docs.columns))
-    keyed = docs.withColumn(row_key, ROW_KEY)
-    return keyed.join(kept, F.col(row_key) == F.col("kept_key"), "left_semi").dropDuplicates([row_key]).select(docs.columns)
+    key_name = "row_key" + "_" * max(map(len, docs.columns))
+    keyed = docs.withColumn(key_name, row_key())
+    return keyed.join(kept, F.col(key_name) == F.col("kept_key"), "left_semi").dropDuplicates([key_name]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = find_contamination(docs.select(ROW_KEY.alias("doc_id"), "text"), _table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("found_key")).distinct(), ROW_KEY == F.col("found_key"), "left_anti")
+    found = find_contamination(docs.select(row_key().alias("doc_id"), "text"), _table(spark, sf_dir, "benchmark"))
+    return docs.join(found.select(F.col("doc_id").alias("found_key")).distinct(), row_key() == F.col("found_key"), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
