@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexis.llm.components import smallest_reachable
@@ -20,8 +20,14 @@ from lexis.llm.words import hash_windows, hash_words, in_parts, mix
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-# 24 bands of 4 values miss one pair in 300,000 at a similarity of exactly 0.8.
-BANDS, BAND_VALUES = 24, 4
+# 32 bands of 5 values miss one pair in 300,000 at a similarity of exactly 0.8.
+BANDS, BAND_VALUES = 32, 5
+# A sketch has four bits of each of the 160 signature values. At a similarity of 0.8, 30 values differ on average, and
+# more than this in one pair of 100,000.
+MOST_VALUES_APART = 52
+SKETCH = [f"sketch{i}" for i in range(BANDS * BAND_VALUES // 16)]
+# Pivots are changed for as long as one comparison in this many finds a link.
+WORTHWHILE = 100
 
 
 def super_min_hash(elements: np.ndarray, size: int) -> np.ndarray:
@@ -69,26 +75,31 @@ def _class_of(elements: np.ndarray) -> bytes:
 
 
 def sign_documents(documents: DataFrame, n: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, class (null without words) and its bands."""
-    schema = "doc_id long, n_shingles long, class binary, bands array<long>"
+    """Per document: doc_id, n_shingles, class (null without words), bands and sketch."""
+    schema = "doc_id long, n_shingles long, class binary, bands array<long>, sketch array<long>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = np.arange(BANDS, dtype=np.uint64)
         for part in in_parts(batches):
-            sizes, classes, bands = [], [], []
+            sizes, classes, bands, sketches = [], [], [], []
             for elements in shingle_sets(part.column(1), n):
                 sizes.append(len(elements))
                 classes.append(_class_of(elements) if len(elements) else None)
                 if len(elements):
-                    rows = super_min_hash(elements, BANDS * BAND_VALUES).reshape(BANDS, BAND_VALUES)
+                    signature = super_min_hash(elements, BANDS * BAND_VALUES)
+                    values = (mix(signature) & np.uint64(15)).reshape(len(SKETCH), 16)
+                    sketches.append(np.bitwise_or.reduce(values << np.arange(0, 64, 4, dtype=np.uint64), axis=1).view(np.int64))
+                    rows = signature.reshape(BANDS, BAND_VALUES)
                     key = salt.copy()
                     for column in rows.T:
                         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
                     bands.append(key.view(np.int64))
                 else:
                     bands.append(np.zeros(0, np.int64))
-            columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class", "bands"])
+                    sketches.append(np.zeros(0, np.int64))
+            columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary())]
+            columns += [pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class", "bands", "sketch"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, schema)
 
@@ -105,15 +116,8 @@ def class_shingles(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("text").mapInArrow(sets, "class binary, shingles array<long>")
 
 
-def confirm_links(pairs: DataFrame, documents: DataFrame, classes: DataFrame, n: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are similar enough.
-
-    Only texts that are part of a pair are read into sets again.
-    """
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    ids = classes.join(involved, "class").select(F.col("doc_id").alias("chosen"))
-    texts = documents.join(ids, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
-    sets = stage(class_shingles(texts, n).groupBy("class").agg(F.first("shingles").alias("shingles")), "shingles")
+def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
@@ -121,6 +125,64 @@ def confirm_links(pairs: DataFrame, documents: DataFrame, classes: DataFrame, n:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= SIMILAR_PERCENT * both).select("a", "b")
 
 
+def _can_be_similar(a: Column, b: Column) -> Column:
+    """Whether sizes and sketches allow a similarity of ``SIMILAR_PERCENT``."""
+
+    def values_apart(part: str) -> Column:
+        bits = a[part].bitwiseXOR(b[part])
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+
+    apart = sum(map(values_apart, SKETCH), F.lit(0))
+    return (100 * F.least(a["n"], b["n"]) >= SIMILAR_PERCENT * F.greatest(a["n"], b["n"])) & (apart <= MOST_VALUES_APART)
+
+
+def _unlinked(banded: DataFrame, roots: DataFrame | None, salt: int) -> tuple[DataFrame, DataFrame]:
+    """Buckets that hold several components: their members, and the largest component with a pivot from it."""
+    if roots is None:
+        rooted = banded.withColumn("root", F.col("class"))
+    else:
+        rooted = banded.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    order = F.xxhash64("class", "key", F.lit(salt)) if salt else F.lit(0)
+    pivot = F.max(F.struct(order.alias("order"), F.col("class").alias("pivot"), F.col("about").alias("pivot_about"))).alias("p")
+    parts = rooted.groupBy("key", "root").agg(F.count("*").alias("members"), pivot)
+    main = parts.groupBy("key").agg(F.max(F.struct("members", "p", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    return rooted, main.select("key", "main.p.pivot", "main.p.pivot_about", F.col("main.root").alias("main_root"))
+
+
+def find_links(banded: DataFrame, sets: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) that connect all similar classes that share a bucket.
+
+    ``banded`` has a row (key, class, about) for each bucket of a class, where
+    ``about`` is its size and sketch. Comparing a
+    bucket's members with one pivot connects most groups. What stays apart is
+    compared with other pivots, one per bucket, for as long as that is
+    worthwhile; the members still apart are compared with all others of their bucket.
+    Pairs within a component are never needed.
+    """
+    fits = _can_be_similar(F.col("about"), F.col("pivot_about"))
+    pair = [F.greatest("class", "pivot").alias("a"), F.least("class", "pivot").alias("b")]
+    links, roots, salt = None, None, 0
+    while True:
+        rooted, main = _unlinked(banded, roots, salt)
+        apart = rooted.join(main, "key").where(F.col("root") != F.col("main_root"))
+        pairs = stage(apart.where(fits).select(*pair).distinct(), "pairs")
+        new = stage(confirm_links(pairs, sets), "links")
+        compared, found = pairs.count(), new.count()
+        if found:
+            links = new if links is None else links.union(new)
+            roots = stage(smallest_reachable(links), "roots")
+        if found * WORTHWHILE <= compared:
+            break
+        salt += 1
+    rooted, main = _unlinked(banded, roots, 0)
+    mixed = rooted.join(main.select("key", "main_root"), "key")
+    others = mixed.where("root <> main_root").select("key", F.col("class").alias("pivot"), F.col("about").alias("pivot_about"), F.col("root").alias("other_root"))
+    rest = mixed.join(others, (mixed["key"] == others["key"]) & (F.col("root") != F.col("other_root")) & fits).select(*pair).distinct()
+    last = confirm_links(rest, sets)
+    return last if links is None else links.union(last)
+
+
 def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents linked by a shingle similarity of ``SIMILAR_PERCENT`` or more.
 
@@ -134,41 +196,17 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = stage(sign_documents(documents, shingle_words), "signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
     classes = stage(classes, "classes")
-    banded = classes.select("class", "n", F.posexplode("bands").alias("band", "key")).select("class", "n", F.col("key"))
-    fits = 100 * F.least("n", "pivot_n") >= SIMILAR_PERCENT * F.greatest("n", "pivot_n")
-
-    pivots = banded.groupBy("key").agg(F.min(F.struct("class", "n")).alias("pivot"), F.count("*").alias("members")).where("members > 1")
-    stars = (
-        banded.join(pivots, "key")
-        .select("class", "n", F.col("pivot.class").alias("pivot"), F.col("pivot.n").alias("pivot_n"))
-        .where(fits & (F.col("class") != F.col("pivot")))
-        .select(F.col("class").alias("a"), F.col("pivot").alias("b"))
-        .distinct()
-    )
-    links = stage(confirm_links(stage(stars, "pairs"), documents, classes, shingle_words), "links")
-    roots = stage(smallest_reachable(links), "roots")
-
-    # Members that a bucket's pivot didn't reach are compared with all members of other components.
-    rooted = banded.join(pivots.select("key"), "key").join(roots.withColumnRenamed("node", "class"), "class", "left")
-    rooted = stage(rooted.withColumn("root", F.coalesce("root", "class")), "buckets")
-    in_bucket = rooted.groupBy("key", "root").count()
-    main = in_bucket.groupBy("key").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = rooted.join(main.select("key", "main"), "key")
-    others = mixed.where("root <> main").select("key", F.col("class").alias("pivot"), F.col("n").alias("pivot_n"), F.col("root").alias("other_root"))
-    rest = (
-        mixed.join(others, "key")
-        .where(fits & (F.col("root") != F.col("other_root")))
-        .select(F.greatest("class", "pivot").alias("a"), F.least("class", "pivot").alias("b"))
-        .distinct()
-        .join(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
-    )
-    rest = stage(rest, "pairs")
-    if rest.take(1):
-        links = links.union(confirm_links(rest, documents, classes, shingle_words))
-        roots = stage(smallest_reachable(links), "roots")
+    about = F.struct("n", *(F.col("sketch")[i].alias(part) for i, part in enumerate(SKETCH))).alias("about")
+    banded = classes.select("class", about, F.explode("bands").alias("key"))
+    shared = banded.groupBy("key").count().where("count > 1").select("key")
+    banded = stage(banded.join(shared, "key"), "buckets")
+    candidates = classes.join(banded.select("class").distinct(), "class").select(F.col("doc_id").alias("chosen"))
+    texts = documents.join(candidates, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+    sets = stage(class_shingles(texts, shingle_words).groupBy("class").agg(F.first("shingles").alias("shingles")), "shingles")
+    roots = stage(smallest_reachable(find_links(banded, sets)), "roots")
 
     rooted = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select("class", "doc_id", F.coalesce("root", "class").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
