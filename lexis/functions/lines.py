@@ -38,12 +38,12 @@ def fields_of(line: Column | str) -> Column:
 
 def is_number(text: Column | str) -> Column:
     """True when the whole text is an unsigned number; null for a null text."""
-    return _col(text).rlike("^" + NUMBER_PATTERN + "$")
+    return _col(text).rlike("^" + NUMBER_PATTERN + r"\z")
 
 
 def is_signed_number(text: Column | str) -> Column:
     """True when the whole text is a number with an optional minus sign."""
-    return _col(text).rlike("^" + SIGNED_NUMBER_PATTERN + "$")
+    return _col(text).rlike("^" + SIGNED_NUMBER_PATTERN + r"\z")
 
 
 def holds_separator(text: Column | str) -> Column:

@@ -102,10 +102,10 @@ def tf_idf_log(postings: DataFrame, n_docs: int) -> DataFrame:
     """Add the textbook ``weight = tf * ln(n_docs / df)``.
 
     ``n_docs`` is the corpus size including documents without terms. A term
-    held by every document weighs 0.
+    held by every document weighs 0. An empty corpus has no postings to weigh.
     """
-    if n_docs < 1:
-        raise ValueError("n_docs must be positive")
+    if n_docs < 0:
+        raise ValueError("n_docs must not be negative")
     ratio = F.lit(float(n_docs)) / F.col("df").cast("double")
     return postings.withColumn("weight", F.col("tf").cast("double") * F.log(ratio))
 

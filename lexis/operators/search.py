@@ -142,7 +142,7 @@ def request_words(requests: DataFrame) -> DataFrame:
 def word_counts(requests: DataFrame) -> DataFrame:
     """``query_id, words``: the number of distinct words per request (0 for none)."""
     return distinct_requests(requests).select(
-        "query_id", F.coalesce(F.size(F.array_distinct("terms")), F.lit(0)).cast("long").alias("words")
+        "query_id", F.when(F.col("terms").isNull(), 0).otherwise(F.size(F.array_distinct("terms"))).cast("long").alias("words")
     )
 
 
