@@ -113,9 +113,10 @@ def _match_block(documents: DataFrame, block: ItemBlock) -> DataFrame:
     frequency = np.zeros(len(block.seeds), np.int64)
     for row in candidates.select(F.explode("seeds").alias("seed")).groupBy("seed").count().collect():
         frequency[row["seed"]] = row["count"]
-    # Of each item's seeds, those in no more passages of the corpus than its median one.
-    median = {item: np.median(frequency[block.seed_item == item]) for item in np.unique(block.seed_item)}
-    rare = frequency <= np.array([median[item] for item in block.seed_item])
+    # Of an item's seeds that occur at all, those in no more passages of the corpus than its median one.
+    seen = frequency > 0
+    median = {item: np.median(frequency[seen & (block.seed_item == item)]) for item in np.unique(block.seed_item[seen])}
+    rare = seen & (frequency <= np.array([median.get(item, 0) for item in block.seed_item]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -103,9 +103,8 @@ def fit_positive_unlabelled(
         harmless_risk = harmless_loss[n_toxic:].mean() - prior * harmless_loss[:n_toxic].mean()
         pull = np.concatenate([-prior * p[:n_toxic] / n_toxic, p[n_toxic:] / n_other])
         if harmless_risk < 0:
-            slope = -pull  # the estimate is overfitted: step back from it
-        else:
-            slope = pull + np.concatenate([prior * (p[:n_toxic] - 1) / n_toxic, np.zeros(n_other)])
+            pull[:] = 0  # the estimate is overfitted and counts as nothing
+        slope = pull + np.concatenate([prior * (p[:n_toxic] - 1) / n_toxic, np.zeros(n_other)])
         gradient = np.append(np.bincount(col, slope[row] * times, kept.sum()), slope.sum())
         moment = 0.9 * moment + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
