@@ -22,7 +22,7 @@ THRESHOLD = 0.7
 # Most texts of each kind that the classifier is fitted on; every text is scored.
 FITTED_TOXIC = 2_000
 FITTED_UNLABELLED = 6_000
-# Features of fewer texts say nothing about others; those of a larger share of all texts are common words.
+# Features of fewer texts say nothing about others; those of a larger share of unlabelled texts are common words.
 LEAST_TEXTS = 5
 MOST_SHARE = 0.2
 # Beginnings of words are features too: they carry a stem to forms that were never seen.
@@ -87,7 +87,8 @@ def fit_positive_unlabelled(
 
     texts = [numbered(words) for words in toxic + unlabelled]
     seen = np.bincount(np.concatenate([features for features, _ in texts]), minlength=len(number))
-    kept = (seen >= LEAST_TEXTS) & (seen <= max(LEAST_TEXTS, MOST_SHARE * len(texts)))
+    common = np.bincount(np.concatenate([features for features, _ in texts[len(toxic) :]]), minlength=len(number))
+    kept = (seen >= LEAST_TEXTS) & (common <= MOST_SHARE * len(unlabelled))
     column = np.where(kept, np.cumsum(kept) - 1, -1)
     row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(features) for features, _ in texts])
     col = column[np.concatenate([features for features, _ in texts])]
