@@ -26,8 +26,12 @@ BANDS, BAND_VALUES = 32, 5
 # more than this in one pair of 100,000.
 MOST_VALUES_APART = 52
 SKETCH = [f"sketch{i}" for i in range(BANDS * BAND_VALUES // 16)]
+# Shingles are dealt into this many bins, and a set keeps whether each bin holds an odd number. A bin differs between
+# two sets only if a shingle does, so the bins that differ are never more than the shingles that do.
+PARITY_BINS = 512
+PARITY = [f"parity{i}" for i in range(PARITY_BINS // 64)]
 # Pivots are changed for as long as one comparison in this many finds a link.
-WORTHWHILE = 100
+WORTHWHILE = 4
 
 
 def super_min_hash(elements: np.ndarray, size: int) -> np.ndarray:
@@ -74,8 +78,15 @@ def _class_of(elements: np.ndarray) -> bytes:
     return b"".join(int((mix(elements ^ np.uint64(seed))).sum() & np.uint64(2**64 - 1)).to_bytes(8, "big") for seed in (1, 2))
 
 
+def _parity_of(elements: np.ndarray) -> np.ndarray:
+    """One bit per bin: whether it holds an odd number of the elements."""
+    bins = (mix(elements) % np.uint64(PARITY_BINS)).astype(np.int64)
+    odd = np.bincount(bins, minlength=PARITY_BINS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sign_documents(documents: DataFrame, n: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, class (null without words), bands and sketch."""
+    """Per document: doc_id, n_shingles, class (null without words), bands and sketch (SKETCH, then PARITY)."""
     schema = "doc_id long, n_shingles long, class binary, bands array<long>, sketch array<long>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +99,8 @@ def sign_documents(documents: DataFrame, n: int) -> DataFrame:
                 if len(elements):
                     signature = super_min_hash(elements, BANDS * BAND_VALUES)
                     values = (mix(signature) & np.uint64(15)).reshape(len(SKETCH), 16)
-                    sketches.append(np.bitwise_or.reduce(values << np.arange(0, 64, 4, dtype=np.uint64), axis=1).view(np.int64))
+                    sketch = np.bitwise_or.reduce(values << np.arange(0, 64, 4, dtype=np.uint64), axis=1).view(np.int64)
+                    sketches.append(np.concatenate([sketch, _parity_of(elements)]))
                     rows = signature.reshape(BANDS, BAND_VALUES)
                     key = salt.copy()
                     for column in rows.T:
@@ -134,7 +146,11 @@ def _can_be_similar(a: Column, b: Column) -> Column:
         return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 2)).bitwiseAND(F.lit(0x1111111111111111)))
 
     apart = sum(map(values_apart, SKETCH), F.lit(0))
-    return (100 * F.least(a["n"], b["n"]) >= SIMILAR_PERCENT * F.greatest(a["n"], b["n"])) & (apart <= MOST_VALUES_APART)
+    bins_apart = sum((F.bit_count(a[part].bitwiseXOR(b[part])) for part in PARITY), F.lit(0))
+    # Sets of sizes a and b with d shingles in only one of them have a union of (a + b + d) / 2.
+    differ_enough = 200 * bins_apart > (100 - SIMILAR_PERCENT) * (a["n"] + b["n"] + bins_apart)
+    sizes_fit = 100 * F.least(a["n"], b["n"]) >= SIMILAR_PERCENT * F.greatest(a["n"], b["n"])
+    return sizes_fit & ~differ_enough & (apart <= MOST_VALUES_APART)
 
 
 def _unlinked(banded: DataFrame, roots: DataFrame | None, salt: int) -> tuple[DataFrame, DataFrame]:
@@ -199,7 +215,7 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
     classes = stage(classes, "classes")
-    about = F.struct("n", *(F.col("sketch")[i].alias(part) for i, part in enumerate(SKETCH))).alias("about")
+    about = F.struct("n", *(F.col("sketch")[i].alias(part) for i, part in enumerate(SKETCH + PARITY))).alias("about")
     banded = classes.select("class", about, F.explode("bands").alias("key"))
     shared = banded.groupBy("key").count().where("count > 1").select("key")
     banded = stage(banded.join(shared, "key"), "buckets")

@@ -154,3 +154,36 @@ def test_super_min_hash_estimates_similarity():
         b = np.concatenate([a[:80], rng.integers(0, 2**63, 10).astype(np.uint64)])
         agree.append((near_duplicates.super_min_hash(a, 160) == near_duplicates.super_min_hash(b, 160)).mean())
     assert np.mean(agree) == pytest.approx(0.8, abs=0.02)
+
+
+def test_parity_bins_never_differ_more_than_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 60, 4000):
+        ours = rng.integers(0, 2**63, size).astype(np.uint64)
+        theirs = np.concatenate([ours[size // 4 :], rng.integers(0, 2**63, size // 3).astype(np.uint64)])
+        bits = near_duplicates._parity_of(np.unique(ours)) ^ near_duplicates._parity_of(np.unique(theirs))
+        apart = sum(int(part).bit_count() for part in bits.view(np.uint64))
+        assert apart <= len(np.setxor1d(ours, theirs))
+        assert apart or size // 4 + size // 3 == 0
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(12):
+        base = [f"w{rng.randrange(5000)}" for _ in range(rng.randrange(20, 300))]
+        for edits in (0, 1, 2, 3, 4, 6, 9):
+            copy = list(base)
+            for _ in range(edits):
+                copy[rng.randrange(len(copy))] = f"w{rng.randrange(5000)}"
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(component))
