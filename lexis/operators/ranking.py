@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexis.operators.skew import join_per_key
 from lexis.session import new_run_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -61,14 +62,15 @@ def rank_within(
     Rows are numbered over the whole table ordered by group then ``order``, so
     a group with a third of all rows is still spread over many tasks; a row's
     rank is its number minus its group's first number. The per-group first
-    numbers come from a partial aggregate (one row per group).
+    numbers come from a partial aggregate (one row per group), joined so that a
+    large group stays spread.
     """
     numbered = _number_globally(df, [F.col(g).asc() for g in groups] + list(order))
-    first = numbered.groupBy(*groups).agg(F.min("_row").alias("_first"))
+    first = numbered.groupBy(*groups).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     return (
-        numbered.join(first, list(groups))
+        join_per_key(numbered, first, groups, size="_rows", spread_by="_row")
         .withColumn(name, (F.col("_row") - F.col("_first") + 1).cast("int"))
-        .drop("_row", "_first")
+        .drop("_row", "_first", "_rows")
     )
 
 
@@ -82,3 +84,15 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank")
         raise ValueError("k must be at least 1")
     top = df.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` with their 1-based rank.
+
+    Spark applies the limit before the shuffle too, so a task ships at most
+    ``k`` rows of a group.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return df.withColumn(name, rank).where(F.col(name) <= k)

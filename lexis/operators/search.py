@@ -16,10 +16,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexis.operators.ranking import rank_by, rank_within, top_rows
+from lexis.operators.ranking import rank_by, rank_within, top_rows, top_within
 from lexis.operators.score_lines import NO_HITS_TEXT
 from lexis.operators.skew import join_per_key
 
+
 def rank_order() -> list[Column]:
     """Score descending, then doc ascending."""
     return [F.col("score").desc(), F.col("doc").asc()]
@@ -45,25 +46,6 @@ def ordered_sum(term: str = "term", weight: str = "weight") -> Column:
     return F.aggregate(items, F.lit(0.0).cast("double"), lambda acc, x: acc + x["w"])
 
 
-# Queries with at most this many distinct words are summed through fixed
-# slots (a plain hash aggregate); longer ones through an ordered list.
-MAX_SLOTS = 32
-
-
-def slot_sum(n_slots: int, pos: str = "pos", weight: str = "weight") -> tuple[list[Column], Column]:
-    """Aggregates that keep each word's weight in its own slot, and their sum.
-
-    ``pos`` is the word's 0-based place among the query's distinct words in
-    ascending order. The sum adds the slots in that order, so it equals the
-    ordered fold bit for bit; a missing slot adds 0.0, which changes nothing.
-    """
-    slots = [F.max(F.when(F.col(pos) == k, F.col(weight))).alias(f"_w{k}") for k in range(n_slots)]
-    total = F.lit(0.0).cast("double")
-    for k in range(n_slots):
-        total = total + F.coalesce(F.col(f"_w{k}"), F.lit(0.0))
-    return slots, total
-
-
 def filter_terms(postings: DataFrame, words: Iterable[str]) -> DataFrame:
     """Postings whose term is one of ``words``; pushed to the scan when reading Parquet."""
     return postings.where(F.col("term").isin(query_words(words)))
@@ -77,14 +59,7 @@ def score_documents(weighted: DataFrame, words: Iterable[str]) -> DataFrame:
     """
     distinct = query_words(words)
     hits = filter_terms(weighted, distinct).where(F.col("weight").isNotNull())
-    if len(distinct) > MAX_SLOTS:
-        return hits.groupBy("doc").agg(ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched"))
-    place = F.lit(None).cast("int")
-    for k, word in enumerate(distinct):
-        place = F.when(F.col("term") == word, F.lit(k)).otherwise(place)
-    slots, total = slot_sum(len(distinct))
-    scored = hits.withColumn("pos", place).groupBy("doc").agg(*slots, F.count(F.lit(1)).alias("matched"))
-    return scored.select("doc", total.alias("score"), "matched")
+    return hits.groupBy("doc").agg(ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched"))
 
 
 def require_all_terms(scored: DataFrame, n_words: int) -> DataFrame:
@@ -130,12 +105,9 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_words(requests: DataFrame) -> DataFrame:
-    """``query_id, term, pos``: the distinct words of every distinct request.
-
-    ``pos`` is the word's 0-based place in the request's sorted distinct words.
-    """
+    """``query_id, term``: the distinct words of every distinct request."""
     return distinct_requests(requests).select(
-        "query_id", F.posexplode(F.array_sort(F.array_distinct("terms"))).alias("pos", "term")
+        "query_id", F.explode(F.array_distinct("terms")).alias("term")
     )
 
 
@@ -146,70 +118,58 @@ def word_counts(requests: DataFrame) -> DataFrame:
     )
 
 
-def search_batch(weighted: DataFrame, requests: DataFrame) -> DataFrame:
+def search_batch(weighted: DataFrame, requests: DataFrame, limit: int | None = None) -> DataFrame:
     """Answer a table of requests ``query_id, terms`` in one job.
 
     Returns ``query_id, doc, score, rank``: the hits of ``batch_hits`` ranked
-    within each request by score descending, then doc ascending.
+    within each request by score descending, then doc ascending. With ``limit``
+    only the best ``limit`` hits of each request come back.
     """
-    return rank_within(batch_hits(weighted, requests), ["query_id"], rank_order()).select(
-        "query_id", "doc", "score", "rank"
-    )
+    hits = batch_hits(weighted, requests)
+    if limit is None:
+        ranked = rank_within(hits, ["query_id"], rank_order())
+    else:
+        ranked = top_within(hits, ["query_id"], rank_order(), limit)
+    return ranked.select("query_id", "doc", "score", "rank")
 
 
 def batch_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:
     """Unranked hits ``query_id, doc, score`` of a table of requests.
 
     Each request is led by its rarest word: only the docs holding that word
-    are candidates, and each candidate is checked against the request's other
-    words with a join on (term, doc). So a request never drags in the whole
-    posting list of a common word, and the probe join is keyed by document as
-    well as term, which spreads a hot term over many tasks.
+    are candidates. A candidate carries the request's other words and is checked
+    against them with a join on (term, doc). So a request never drags in the
+    whole posting list of a common word, and no join gathers a request's
+    candidates in one task.
     """
-    usable = weighted.where(F.col("weight").isNotNull()).select("term", "doc", "weight")
     words = request_words(requests)
-    counts = word_counts(requests).where(F.col("words") > 0)
+    usable = weighted.where(F.col("weight").isNotNull()).select("term", "doc", "weight")
+    asked = usable.join(words.select("term").distinct(), "term", "left_semi")
 
-    sizes = usable.groupBy("term").agg(F.count(F.lit(1)).alias("_size"))
-    sized = words.join(sizes, "term", "left")
-    per_query = sized.groupBy("query_id").agg(
+    sizes = asked.groupBy("term").agg(F.count(F.lit(1)).alias("_size"))
+    per_query = words.join(sizes, "term", "left").groupBy("query_id").agg(
+        F.collect_list("term").alias("_words"),
         F.count(F.lit(1)).alias("_n"),
         F.count("_size").alias("_known"),
-        F.min(F.struct("_size", "term", "pos")).alias("_rarest"),
+        F.min(F.struct("_size", "term")).alias("_rarest"),
     )
     # A word without postings means the request has no hits; the rarest word leads.
     leads = per_query.where(F.col("_n") == F.col("_known")).select(
-        "query_id",
-        F.col("_rarest.term").alias("term"),
-        F.col("_rarest.pos").alias("pos"),
-        F.col("_rarest._size").alias("_size"),
-    )
-    # Every doc of the rarest word is a candidate, already carrying that word's
-    # weight; a lead word with very many postings is salted over several tasks.
-    candidates = join_per_key(usable, leads, "term", size="_size", spread_by="doc").select(
-        "query_id", "doc", "term", "pos", "weight"
+        "query_id", "_words", "_n", F.col("_rarest.term").alias("term"), F.col("_rarest._size").alias("_size")
     )
-    # The request's other words are probed per candidate with a join on (term, doc).
-    others = words.join(leads.select("query_id", F.col("term").alias("_lead")), "query_id").where(
-        F.col("term") != F.col("_lead")
-    ).select("query_id", "term", "pos")
-    probes = candidates.select("query_id", "doc").join(others, "query_id")
-    matched = candidates.unionByName(
-        probes.join(usable, ["term", "doc"]).select("query_id", "doc", "term", "pos", "weight")
-    )
-    longest = counts.agg(F.max("words")).first()[0] or 0
-    if longest <= MAX_SLOTS:
-        slots, total = slot_sum(int(longest))
-        scored = matched.groupBy("query_id", "doc").agg(*slots, F.count(F.lit(1)).alias("matched")).select(
-            "query_id", "doc", total.alias("score"), "matched"
-        )
-    else:
-        scored = matched.groupBy("query_id", "doc").agg(
-            ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched")
-        )
-    return scored.join(counts, "query_id").where(F.col("matched") == F.col("words")).select(
-        "query_id", "doc", "score"
+    # A lead word gives a candidate for each of its postings and each request that it leads.
+    led = leads.groupBy("term").agg((F.count(F.lit(1)) * F.max("_size")).alias("_candidates"))
+    candidates = join_per_key(asked, leads.join(led, "term"), "term", size="_candidates", spread_by="doc")
+
+    alone = candidates.where(F.col("_n") == 1).select("query_id", "doc", F.col("weight").alias("score"))
+    several = candidates.where(F.col("_n") > 1)
+    others = F.array_remove("_words", F.col("term"))
+    probes = several.select("query_id", "doc", "_n", F.explode(others).alias("term"))
+    matched = several.select("query_id", "doc", "_n", "term", "weight").unionByName(
+        probes.join(asked, ["term", "doc"]).select("query_id", "doc", "_n", "term", "weight")
     )
+    scored = matched.groupBy("query_id", "doc", "_n").agg(ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched"))
+    return alone.unionByName(scored.where(F.col("matched") == F.col("_n")).select("query_id", "doc", "score"))
 
 
 def ranked_lists(hits: DataFrame, requests: DataFrame, no_hits: str = NO_HITS_TEXT) -> DataFrame:

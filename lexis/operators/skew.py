@@ -1,49 +1,48 @@
 """Joining many rows per key with one row per key when a few keys are hot.
 
 The most common term can hold a third of all postings. A plain join on the
-term sends all of them to one task. Here the keys whose row count exceeds
-``hot_rows`` are salted: their big-side rows are spread over ``buckets`` salt
-values by a hash of another column, and their one per-key row is copied once
-per salt. Other keys keep a single salt and join as usual.
+term sends all of them to one task. Here a key with more than ``hot_rows`` rows
+gets one salt per ``hot_rows``: its big-side rows are spread over the salts by a
+hash of another column, and its per-key rows are copied once per salt. Other
+keys keep a single salt and join as usual.
 
 The hot keys are broadcast to flag the big side. Their number is at most
-(big-side rows) / ``hot_rows``, so the broadcast is bounded by construction.
+the number of joined rows / ``hot_rows``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 1_000_000
-SALT_BUCKETS = 64
 
 
 def join_per_key(
     big: DataFrame,
     per_key: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     size: str,
     spread_by: str,
     how: str = "inner",
     hot_rows: int = HOT_ROWS,
-    buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Join ``big`` (many rows per ``key``) with ``per_key`` (few rows per key).
 
-    ``per_key[size]`` is the number of ``big`` rows of the key; ``spread_by``
-    is a ``big`` column that varies within a key (a document id). ``how`` is
-    ``inner`` or ``left``. Each ``big`` row lands on exactly one salt and each
-    ``per_key`` row is copied to every salt of its key, so the result equals
-    the plain join.
+    ``per_key[size]`` is the number of joined rows of the key, the same in all
+    rows of a key; ``spread_by`` is a ``big`` column that varies within a key (a
+    document id). ``how`` is ``inner`` or ``left``. Each ``big`` row lands on
+    exactly one salt and each ``per_key`` row is copied to every salt of its
+    key, so the result equals the plain join.
     """
-    is_hot = F.col(size) > F.lit(hot_rows)
-    hot = per_key.where(is_hot).select(key, F.lit(True).alias("_hot")).distinct()
-    flagged = big.join(F.broadcast(hot), key, "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))).otherwise(F.lit(0))
-    salted_big = flagged.withColumn("_salt", salt.cast("long")).drop("_hot")
-    copies = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
-        F.array(F.lit(0).cast("long"))
-    )
-    salted_small = per_key.withColumn("_salt", F.explode(copies))
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+    keys = [key] if isinstance(key, str) else list(key)
+    salts = F.ceil(F.col(size) / F.lit(hot_rows)).cast("long")
+    hot = per_key.where(F.col(size) > hot_rows).select(*keys, salts.alias("_salts")).distinct()
+    flagged = big.join(F.broadcast(hot), keys, "left")
+    salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.col("_salts"))).otherwise(F.lit(0))
+    salted_big = flagged.withColumn("_salt", salt.cast("long")).drop("_salts")
+    last = F.when(F.col(size) > hot_rows, salts - 1).otherwise(F.lit(0)).cast("long")
+    salted_small = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexis.functions.lines import holds_separator, is_number, try_double
@@ -204,6 +204,40 @@ def cell_problems(current: DataFrame) -> DataFrame:
     )
 
 
+def store_loads(cells: DataFrame) -> DataFrame:
+    """Every load of the store: ``started_at, ended_at, terms, cells, current_terms, current_cells``.
+
+    A load begins where a write time lies more than an hour after the one
+    before it. Times within one clock hour never do, so loads are found from
+    the first and last time of each hour, however many cells were written.
+    """
+    hour = F.floor(F.unix_micros("written_at") / F.lit(3_600_000_000)).alias("_hour")
+    hours = cells.groupBy(hour).agg(F.min("written_at").alias("_from"), F.max("written_at").alias("_to"))
+    # One row per hour in which anything was written.
+    in_order = Window.orderBy("_hour")
+    gap = F.unix_micros("_from") - F.unix_micros(F.lag("_to").over(in_order))
+    begins = hours.withColumn("_begins", F.when(gap <= 3_600_000_000, 0).otherwise(1))
+    numbered = begins.withColumn("_load", F.sum("_begins").over(in_order))
+    loads = numbered.groupBy("_load").agg(F.min("_from").alias("started_at"), F.max("_to").alias("ended_at"))
+
+    keys = ["term", "family", "qualifier"]
+    written = cells.select(*keys, hour).distinct().join(numbered.select("_hour", "_load"), "_hour")
+    versions = written.select(*keys, "_load").distinct()
+    newest = F.max("_load").over(Window.partitionBy(*keys))
+    per_term = versions.withColumn("_current", (F.col("_load") == newest).cast("long")).groupBy("_load", "term").agg(
+        F.count(F.lit(1)).alias("_cells"), F.sum("_current").alias("_current")
+    )
+    counts = per_term.groupBy("_load").agg(
+        F.count(F.lit(1)).alias("terms"),
+        F.sum("_cells").alias("cells"),
+        F.count(F.when(F.col("_current") > 0, 1)).alias("current_terms"),
+        F.sum("_current").alias("current_cells"),
+    )
+    return loads.join(counts, "_load").select(
+        "started_at", "ended_at", "terms", "cells", "current_terms", "current_cells"
+    )
+
+
 def upsert(
     old: DataFrame, batch_postings: DataFrame, batch_terms: DataFrame, mode: str = "merge"
 ) -> DataFrame:

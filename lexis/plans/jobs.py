@@ -205,18 +205,19 @@ def reload_term_store(
 
 
 def search_index_lines(
-    lines: DataFrame, words: Iterable[str], results_path: str, ranking_path: str
+    lines: DataFrame, words: Iterable[str], results_path: str, ranking_path: str, limit: int | None = None
 ) -> DataFrame:
     """Answer one query straight from raw index lines and write both result files.
 
     Writes ``doc<TAB>score`` lines to ``results_path`` and the single ranking
     line to ``ranking_path``; returns the ranked hits ``doc, score, rank``.
-    Only the lines of the query's words are chosen and exploded.
+    Only the lines of the query's words are chosen and exploded. ``limit`` keeps
+    the best hits only.
     """
     distinct = se.query_words(words)
     parsed = il.parse_index_lines(lines)
     postings = il.chosen_postings(il.latest_lines(parsed, distinct))
-    ranked = se.search(ix.weigh_postings(postings), distinct)
+    ranked = se.search(ix.weigh_postings(postings), distinct, limit)
     write_scores_text(ranked, results_path)
     write_ranking_text(sl.ranking_line(ranked), ranking_path)
     return ranked
@@ -233,12 +234,13 @@ def rank_saved_scores(lines: DataFrame, ranking_path: str) -> DataFrame:
     return ranked
 
 
-def answer_requests(weighted: DataFrame, requests: DataFrame, out_path: str) -> DataFrame:
+def answer_requests(weighted: DataFrame, requests: DataFrame, out_path: str, limit: int | None = None) -> DataFrame:
     """Answer a table of requests in one job and write the hits as a table.
 
     The hits ``query_id, doc, score, rank`` are written in the order the
     ranking produced them (by request, then rank), replacing earlier output.
+    ``limit`` keeps the best hits of each request only.
     """
-    hits = se.search_batch(weighted, requests)
+    hits = se.search_batch(weighted, requests, limit)
     hits.write.mode("overwrite").parquet(out_path)
     return _spark(weighted).read.parquet(out_path)

@@ -6,14 +6,15 @@ Each function takes a session and a folder holding ``corpus_files``,
 DataFrame. Jobs that write output write it to a fresh folder under the
 session's checkpoint folder and return the written table.
 
-Parameters that a user would pass (query words, k, a write time) get defaults
-here. Query words are taken from the data itself: the most widely held terms
-of the index being searched, so the searches have hits at any scale. Picking
-them brings at most a handful of words to the driver.
+Query words, k and write times are optional arguments. Without query words a
+search takes the most widely held terms of the index being searched, so it has
+hits at any scale. Picking them brings at most a handful of words to the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,9 @@ from lexis.operators import search as se
 from lexis.operators import store as st
 from lexis.plans import jobs
 from lexis.session import new_run_dir
+from lexis.sinks.tables import write_clustered
 from lexis.sources import tables as src
+from lexis.sources.textio import read_index_text
 from lexis.streaming import jobs as sj
 
 TOP_K = 10
@@ -43,10 +46,19 @@ def _index(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _widest_terms(postings: DataFrame, n: int) -> list[str]:
-    """The ``n`` terms with the most postings (ties by term): a few words to the driver."""
+    """The ``n`` terms with the most postings (ties by term): a few words to the driver.
+
+    Without any term it is the empty word, which no text holds.
+    """
     counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
     rows = counts.orderBy(F.col("_n").desc(), F.col("term").asc()).limit(n).collect()
-    return [r["term"] for r in rows]
+    return [r["term"] for r in rows] or [""]
+
+
+def _widest_corpus_terms(spark: SparkSession, tables: str, n: int) -> list[str]:
+    """The same for the corpus files, counted without building an index."""
+    top = ix.top_terms_by_df(ix.corpus_document_frequencies(_corpus(spark, tables)), n)
+    return [r["term"] for r in top.orderBy("rank").collect()] or [""]
 
 
 def _stored(spark: SparkSession, postings: DataFrame, label: str) -> DataFrame:
@@ -108,8 +120,8 @@ def term_statistics(spark: SparkSession, tables: str) -> DataFrame:
     return ix.term_statistics(_index(spark, tables))
 
 
-def top_terms_by_df(spark: SparkSession, tables: str) -> DataFrame:
-    return ix.top_terms_by_df(ix.corpus_document_frequencies(_corpus(spark, tables)), TOP_K)
+def top_terms_by_df(spark: SparkSession, tables: str, k: int = TOP_K) -> DataFrame:
+    return ix.top_terms_by_df(ix.corpus_document_frequencies(_corpus(spark, tables)), k)
 
 
 def document_term_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,8 +136,8 @@ def top_terms_per_document(spark: SparkSession, tables: str) -> DataFrame:
     return ix.top_terms_per_document(ix.weigh_postings(_index(spark, tables)), KEYWORDS_PER_DOCUMENT)
 
 
-def postings_to_cells(spark: SparkSession, tables: str) -> DataFrame:
-    return st.postings_to_cells(_index(spark, tables), WRITE_TIME)
+def postings_to_cells(spark: SparkSession, tables: str, written_at: str = WRITE_TIME) -> DataFrame:
+    return st.postings_to_cells(_index(spark, tables), written_at)
 
 
 def index_corpus_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -155,32 +167,41 @@ def approx_top_terms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _corpus_weights(spark: SparkSession, tables: str) -> DataFrame:
-    return ix.weigh_postings(_stored_index(spark, tables))
+    """Weighted postings of the corpus; a search's word filter moves below their counts."""
+    return ix.weigh_postings(_index(spark, tables))
+
 
+def search_corpus(
+    spark: SparkSession, tables: str, words: Sequence[str] | None = None, limit: int | None = None
+) -> DataFrame:
+    words = words or _widest_corpus_terms(spark, tables, SEARCH_WORDS)
+    return se.search(_corpus_weights(spark, tables), words, limit)
 
-def search_corpus(spark: SparkSession, tables: str) -> DataFrame:
-    weighted = _corpus_weights(spark, tables)
-    return se.search(weighted, _widest_terms(weighted, SEARCH_WORDS))
 
+def top_k_search(spark: SparkSession, tables: str, words: Sequence[str] | None = None, k: int = TOP_K) -> DataFrame:
+    return search_corpus(spark, tables, words, k)
 
-def top_k_search(spark: SparkSession, tables: str) -> DataFrame:
-    weighted = _corpus_weights(spark, tables)
-    return se.search(weighted, _widest_terms(weighted, SEARCH_WORDS), limit=TOP_K)
 
+def score_documents(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
+    words = words or _widest_corpus_terms(spark, tables, FILTER_WORDS)
+    return se.score_documents(_corpus_weights(spark, tables), words)
 
-def score_documents(spark: SparkSession, tables: str) -> DataFrame:
-    weighted = _corpus_weights(spark, tables)
-    return se.score_documents(weighted, _widest_terms(weighted, FILTER_WORDS))
 
+def intersect_term_hits(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
+    words = words or _widest_corpus_terms(spark, tables, 2)
+    return se.intersect_hits(_corpus_weights(spark, tables), words[0], words[-1])
 
-def intersect_term_hits(spark: SparkSession, tables: str) -> DataFrame:
-    weighted = _corpus_weights(spark, tables)
-    a, b = _widest_terms(weighted, 2)
-    return se.intersect_hits(weighted, a, b)
+
+def search_exported_corpus(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
+    """From files to answer through the text format: index, export, and search the written lines alone."""
+    words = words or _widest_corpus_terms(spark, tables, SEARCH_WORDS)
+    run = new_run_dir(spark, "exported-corpus")
+    jobs.export_index_text(_stored_index(spark, tables), f"{run}/lines", f"{run}/left_out", skip_unwritable=True)
+    return jobs.search_index_lines(read_index_text(spark, f"{run}/lines"), words, f"{run}/results", f"{run}/sorted")
 
 
 def search_batch_corpus(spark: SparkSession, tables: str) -> DataFrame:
-    return se.search_batch(_corpus_weights(spark, tables), src.read_search_requests(spark, tables))
+    return se.search_batch(ix.weigh_postings(_stored_index(spark, tables)), src.read_search_requests(spark, tables))
 
 
 # ----------------------------------------------------------------- text index
@@ -202,14 +223,14 @@ def latest_index_line_per_term(spark: SparkSession, tables: str) -> DataFrame:
     return il.latest_line_per_term(parse_index_lines(spark, tables))
 
 
-def index_lines_to_cells(spark: SparkSession, tables: str) -> DataFrame:
+def index_lines_to_cells(spark: SparkSession, tables: str, written_at: str = WRITE_TIME) -> DataFrame:
     parsed = il.parse_index_lines(src.read_index_lines(spark, tables), as_text=True)
-    return st.lines_to_cells(il.latest_lines(parsed), WRITE_TIME)
+    return st.lines_to_cells(il.latest_lines(parsed), written_at)
 
 
-def filter_index_terms(spark: SparkSession, tables: str) -> DataFrame:
+def filter_index_terms(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
     parsed = parse_index_lines(spark, tables)
-    words = _widest_terms(il.valid_lines(parsed).select("term"), FILTER_WORDS)
+    words = words or _widest_terms(il.valid_lines(parsed).select("term"), FILTER_WORDS)
     return il.filter_lines(parsed, words)
 
 
@@ -217,12 +238,20 @@ def weigh_index_postings(spark: SparkSession, tables: str) -> DataFrame:
     return ix.weigh_postings(_chosen_index_postings(spark, tables))
 
 
-def search_index_lines(spark: SparkSession, tables: str) -> DataFrame:
-    words = _widest_terms(_chosen_index_postings(spark, tables), SEARCH_WORDS)
+def search_index_lines(
+    spark: SparkSession, tables: str, words: Sequence[str] | None = None, limit: int | None = None
+) -> DataFrame:
+    words = words or _widest_terms(_chosen_index_postings(spark, tables), SEARCH_WORDS)
     run = new_run_dir(spark, "search-lines")
-    return jobs.search_index_lines(
-        src.read_index_lines(spark, tables), words, f"{run}/results", f"{run}/sorted"
-    )
+    lines = src.read_index_lines(spark, tables)
+    return jobs.search_index_lines(lines, words, f"{run}/results", f"{run}/sorted", limit)
+
+
+def search_index_lines_top_k(
+    spark: SparkSession, tables: str, words: Sequence[str] | None = None, k: int = TOP_K
+) -> DataFrame:
+    """The ``k`` best hits of one query over the exported index, best first."""
+    return search_index_lines(spark, tables, words, k).select("rank", "doc", "score")
 
 
 def search_index_lines_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -270,24 +299,45 @@ def store_postings(spark: SparkSession, tables: str) -> DataFrame:
     return _store(spark, tables)
 
 
-def lookup_store_terms(spark: SparkSession, tables: str) -> DataFrame:
-    words = _widest_terms(src.read_term_cells(spark, tables).where(F.col("family") == st.TF_FAMILY), FILTER_WORDS)
-    return st.lookup_terms(src.read_term_cells(spark, tables), words)
+def lookup_store_terms(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
+    cells = src.read_term_cells(spark, tables)
+    return st.lookup_terms(cells, words or _widest_terms(cells.where(F.col("family") == st.TF_FAMILY), FILTER_WORDS))
+
+
+def store_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """The store with one version per cell, written anew and clustered so that a lookup reads few files."""
+    path = new_run_dir(spark, "compacted-store")
+    current = st.current_cells(src.read_term_cells(spark, tables)).drop("versions")
+    write_clustered(current, path, cluster_by=("term", "family", "qualifier"))
+    return spark.read.parquet(path)
+
+
+def term_store_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """What each load of the store wrote and how much of it is still current."""
+    return st.store_loads(src.read_term_cells(spark, tables))
 
 
 def weigh_store_postings(spark: SparkSession, tables: str) -> DataFrame:
     return st.weigh_store_postings(_store(spark, tables))
 
 
-def search_term_store(spark: SparkSession, tables: str) -> DataFrame:
-    weighted = _searchable_store(spark, tables)
-    return se.search(weighted, _widest_terms(weighted, SEARCH_WORDS))
+def _store_weights(spark: SparkSession, tables: str, words: Sequence[str]) -> DataFrame:
+    """Searchable postings of a few terms, reading no other term."""
+    return st.searchable(st.weigh_store_postings(st.lookup_terms(src.read_term_cells(spark, tables), words)))
+
+
+def _widest_store_terms(spark: SparkSession, tables: str, n: int) -> list[str]:
+    return _widest_terms(st.searchable(_store(spark, tables)), n)
+
 
+def search_term_store(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
+    words = words or _widest_store_terms(spark, tables, SEARCH_WORDS)
+    return se.search(_store_weights(spark, tables, words), words)
 
-def intersect_store_hits(spark: SparkSession, tables: str) -> DataFrame:
-    weighted = st.weigh_store_postings(_stored_store(spark, tables))
-    a, b = _widest_terms(weighted.where(F.col("weight").isNotNull()), 2)
-    return se.intersect_hits(weighted, a, b)
+
+def intersect_store_hits(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
+    words = words or _widest_store_terms(spark, tables, 2)
+    return se.intersect_hits(_store_weights(spark, tables, words), words[0], words[-1])
 
 
 def answer_search_requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -296,6 +346,13 @@ def answer_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def top_hits_per_request(spark: SparkSession, tables: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best hits of every logged request."""
+    requests = src.read_search_requests(spark, tables)
+    hits = jobs.answer_requests(_searchable_store(spark, tables), requests, new_run_dir(spark, "top-answers"), k)
+    return hits.select("query_id", "rank", "doc", "score")
+
+
 def ranked_list_per_request(spark: SparkSession, tables: str) -> DataFrame:
     requests = src.read_search_requests(spark, tables)
     hits = answer_search_requests(spark, tables)
@@ -304,8 +361,7 @@ def ranked_list_per_request(spark: SparkSession, tables: str) -> DataFrame:
 
 def request_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
     requests = src.read_search_requests(spark, tables)
-    hits = answer_search_requests(spark, tables)
-    return se.hit_counts(hits, requests)
+    return se.hit_counts(se.batch_hits(_searchable_store(spark, tables), requests), requests)
 
 
 def unknown_request_terms(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ def test_salted_join_equals_plain_join(spark):
     per_key = big.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("term") != "lonely")
     for how in ("inner", "left"):
         plain = sorted(map(tuple, big.join(per_key, "term", how).select("term", "doc", "n").collect()))
-        salted = join_per_key(big, per_key, "term", size="n", spread_by="doc", how=how, hot_rows=100, buckets=8)
+        salted = join_per_key(big, per_key, "term", size="n", spread_by="doc", how=how, hot_rows=100)
         assert sorted(map(tuple, salted.select("term", "doc", "n").collect())) == plain
 
 
@@ -28,6 +28,6 @@ def test_salted_join_with_several_rows_per_key(spark):
         [(1, "hot", 900), (2, "hot", 900), (3, "cold", 100), (4, "none", 0)], "query_id long, term string, n long"
     )
     plain = sorted(map(tuple, big.join(leads, "term").select("query_id", "doc").collect()))
-    salted = join_per_key(big, leads, "term", size="n", spread_by="doc", hot_rows=50, buckets=5)
+    salted = join_per_key(big, leads, "term", size="n", spread_by="doc", hot_rows=50)
     assert sorted(map(tuple, salted.select("query_id", "doc").collect())) == plain
     assert len(plain) == 1900

@@ -17,10 +17,9 @@ def test_read_corpus_folder(spark, scratch):
             handle.write(text)
     corpus = read_corpus_text(spark, folder, doc="name")
     names = {r.doc: r.text for r in corpus.collect()}
-    # Empty files give no row.
-    assert names == {"a b+c.txt": "zip zip 00", "τέλος.txt": "Zip data"}
+    assert names == {"a b+c.txt": "zip zip 00", "τέλος.txt": "Zip data", "empty.txt": ""}
     paths = {r.doc for r in read_corpus_text(spark, folder).collect()}
-    assert paths == {os.path.join(folder, "a b+c.txt"), os.path.join(folder, "sub", "τέλος.txt")}
+    assert paths == {os.path.join(folder, "a b+c.txt"), os.path.join(folder, "sub", "τέλος.txt"), os.path.join(folder, "empty.txt")}
     tf = {(r.term, r.doc): r.tf for r in ix.term_frequencies(corpus).collect()}
     assert tf[("zip", "a b+c.txt")] == 2
 
