@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lexis.operators.ranking import rank_by, rank_within, top_rows, top_within
 from lexis.operators.score_lines import NO_HITS_TEXT
 from lexis.operators.skew import join_per_key
+from lexis.session import new_run_dir
 
 
 def rank_order() -> list[Column]:
@@ -159,7 +160,11 @@ def batch_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:
     )
     # A lead word gives a candidate for each of its postings and each request that it leads.
     led = leads.groupBy("term").agg((F.count(F.lit(1)) * F.max("_size")).alias("_candidates"))
-    candidates = join_per_key(asked, leads.join(led, "term"), "term", size="_candidates", spread_by="doc")
+    # Written once, so that the branches below don't count the postings again.
+    path = new_run_dir(weighted.sparkSession, "lead-words")
+    leads.join(led, "term").write.parquet(path)
+    leads = weighted.sparkSession.read.parquet(path)
+    candidates = join_per_key(asked, leads, "term", size="_candidates", spread_by="doc")
 
     alone = candidates.where(F.col("_n") == 1).select("query_id", "doc", F.col("weight").alias("score"))
     several = candidates.where(F.col("_n") > 1)
