@@ -153,37 +153,45 @@ def _can_be_similar(a: Column, b: Column) -> Column:
     return sizes_fit & ~differ_enough & (apart <= MOST_VALUES_APART)
 
 
-def _unlinked(banded: DataFrame, roots: DataFrame | None, salt: int) -> tuple[DataFrame, DataFrame]:
-    """Buckets that hold several components: their members, and the largest component with a pivot from it."""
+def _plausible(pairs: DataFrame, about: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that sizes and sketches do not rule out."""
+    left = about.select(F.col("class").alias("a"), F.col("about").alias("about_a"))
+    right = about.select(F.col("class").alias("b"), F.col("about").alias("about_b"))
+    fits = _can_be_similar(F.col("about_a"), F.col("about_b"))
+    return pairs.join(left, "a").join(right, "b").where(fits).select("a", "b")
+
+
+def _unlinked(buckets: DataFrame, roots: DataFrame | None, salt: int) -> DataFrame:
+    """Buckets that hold several components: each member with its root, a pivot of the largest component and that root."""
     if roots is None:
-        rooted = banded.withColumn("root", F.col("class"))
+        rooted = buckets.withColumn("root", F.col("class"))
     else:
-        rooted = banded.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+        rooted = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     order = F.xxhash64("class", "key", F.lit(salt)) if salt else F.lit(0)
-    pivot = F.max(F.struct(order.alias("order"), F.col("class").alias("pivot"), F.col("about").alias("pivot_about"))).alias("p")
+    pivot = F.max(F.struct(order.alias("order"), F.col("class").alias("pivot"))).alias("p")
     parts = rooted.groupBy("key", "root").agg(F.count("*").alias("members"), pivot)
     main = parts.groupBy("key").agg(F.max(F.struct("members", "p", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    return rooted, main.select("key", "main.p.pivot", "main.p.pivot_about", F.col("main.root").alias("main_root"))
+    return stage(rooted.join(main.select("key", "main.p.pivot", F.col("main.root").alias("main_root")), "key"), "unlinked")
 
 
-def find_links(banded: DataFrame, sets: DataFrame) -> DataFrame:
+def find_links(buckets: DataFrame, about: DataFrame, sets: DataFrame) -> DataFrame:
     """Confirmed links (a, b) that connect all similar classes that share a bucket.
 
-    ``banded`` has a row (key, class, about) for each bucket of a class, where
-    ``about`` is its size and sketch. Comparing a
-    bucket's members with one pivot connects most groups. What stays apart is
-    compared with other pivots, one per bucket, for as long as that is
-    worthwhile; the members still apart are compared with all others of their bucket.
-    Pairs within a component are never needed.
+    ``buckets`` has a row (key, class) for each bucket of a class, and ``about``
+    the size and sketch of each class. Comparing a bucket's members with one
+    pivot connects most groups. What stays apart is compared with other pivots,
+    one per bucket, for as long as that is worthwhile; the members still apart
+    are compared with all others of their bucket. Pairs within a component are
+    never needed, so buckets that have become one component are left behind.
     """
-    fits = _can_be_similar(F.col("about"), F.col("pivot_about"))
     pair = [F.greatest("class", "pivot").alias("a"), F.least("class", "pivot").alias("b")]
     links, roots, salt = None, None, 0
     while True:
-        rooted, main = _unlinked(banded, roots, salt)
-        apart = rooted.join(main, "key").where(F.col("root") != F.col("main_root"))
-        pairs = stage(apart.where(fits).select(*pair).distinct(), "pairs")
+        buckets = _unlinked(buckets, roots, salt)
+        apart = buckets.where("root <> main_root").select(*pair).distinct()
+        pairs = stage(_plausible(apart, about), "pairs")
         new = stage(confirm_links(pairs, sets), "links")
+        buckets = buckets.select("key", "class")
         compared, found = pairs.count(), new.count()
         if found:
             links = new if links is None else links.union(new)
@@ -191,9 +199,9 @@ def find_links(banded: DataFrame, sets: DataFrame) -> DataFrame:
         if found * WORTHWHILE <= compared:
             break
         salt += 1
-    rooted, main = _unlinked(banded, roots, 0)
-    mixed = rooted.join(main.select("key", "main_root"), "key")
+    mixed = _unlinked(buckets, roots, 0).select("key", "class", "root", "main_root").join(about, "class")
     others = mixed.where("root <> main_root").select("key", F.col("class").alias("pivot"), F.col("about").alias("pivot_about"), F.col("root").alias("other_root"))
+    fits = _can_be_similar(F.col("about"), F.col("pivot_about"))
     rest = mixed.join(others, (mixed["key"] == others["key"]) & (F.col("root") != F.col("other_root")) & fits).select(*pair).distinct()
     last = confirm_links(rest, sets)
     return last if links is None else links.union(last)
@@ -215,14 +223,14 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
     classes = stage(classes, "classes")
-    about = F.struct("n", *(F.col("sketch")[i].alias(part) for i, part in enumerate(SKETCH + PARITY))).alias("about")
-    banded = classes.select("class", about, F.explode("bands").alias("key"))
+    banded = classes.select("class", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").count().where("count > 1").select("key")
-    banded = stage(banded.join(shared, "key"), "buckets")
-    candidates = classes.join(banded.select("class").distinct(), "class").select(F.col("doc_id").alias("chosen"))
-    texts = documents.join(candidates, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+    buckets = stage(banded.join(shared, "key"), "buckets")
+    about = F.struct("n", *(F.col("sketch")[i].alias(part) for i, part in enumerate(SKETCH + PARITY))).alias("about")
+    candidates = stage(classes.join(buckets.select("class").distinct(), "class").select("class", "doc_id", about), "candidates")
+    texts = documents.join(candidates.select(F.col("doc_id").alias("chosen")), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
     sets = stage(class_shingles(texts, shingle_words).groupBy("class").agg(F.first("shingles").alias("shingles")), "shingles")
-    roots = stage(smallest_reachable(find_links(banded, sets)), "roots")
+    roots = stage(smallest_reachable(find_links(buckets, candidates.select("class", "about"), sets)), "roots")
 
     rooted = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select("class", "doc_id", F.coalesce("root", "class").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
