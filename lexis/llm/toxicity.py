@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -68,8 +69,11 @@ class WordScorer(dict):
         return 1 / (1 + math.exp(-min(30.0, max(-30.0, total))))
 
 
+NOTHING_LEARNED = WordScorer({}, -5.0)
+
+
 def fit_positive_unlabelled(
-    toxic: list[set[str]], unlabelled: list[set[str]], prior: float, rounds: int = 150, rate: float = 0.05, shrink: float = 2e-4
+    toxic: Iterable[set[str]], unlabelled: Iterable[set[str]], prior: float, rounds: int = 150, rate: float = 0.05, shrink: float = 2e-4
 ) -> WordScorer:
     """Minimise the non-negative positive-unlabelled risk of the logistic loss.
 
@@ -77,24 +81,27 @@ def fit_positive_unlabelled(
     or very many texts are left out and small weights are shrunk to zero.
     Without toxic texts nothing can be learned, and every text scores near 0.
     """
-    if not toxic or not unlabelled:
-        return WordScorer({}, -5.0)
     number: dict[str, int] = {}
 
     def numbered(words: set[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [number.setdefault(feature, len(number)) for word in words for feature in features_of(word)]
-        return np.unique(np.array(found, np.int32), return_counts=True)
-
-    texts = [numbered(words) for words in toxic + unlabelled]
+        found = [number.setdefault(feature, len(number)) for word in sorted(words) for feature in features_of(word)]
+        features, times = np.unique(np.array(found, np.int32), return_counts=True)
+        return features, times.astype(np.int32)
+
+    texts = [numbered(words) for words in toxic]
+    n_toxic = len(texts)
+    texts += [numbered(words) for words in unlabelled]
+    n_other = len(texts) - n_toxic
+    if not n_toxic or not n_other:
+        return NOTHING_LEARNED
     seen = np.bincount(np.concatenate([features for features, _ in texts]), minlength=len(number))
-    common = np.bincount(np.concatenate([features for features, _ in texts[len(toxic) :]]), minlength=len(number))
-    kept = (seen >= LEAST_TEXTS) & (common <= MOST_SHARE * len(unlabelled))
+    common = np.bincount(np.concatenate([features for features, _ in texts[n_toxic:]]), minlength=len(number))
+    kept = (seen >= LEAST_TEXTS) & (common <= MOST_SHARE * n_other)
     column = np.where(kept, np.cumsum(kept) - 1, -1)
     row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(features) for features, _ in texts])
     col = column[np.concatenate([features for features, _ in texts])]
     times = np.concatenate([n for _, n in texts])[col >= 0]
     row, col = row[col >= 0], col[col >= 0]
-    n_toxic, n_other = len(toxic), len(unlabelled)
     weights, moment, square = (np.zeros(kept.sum() + 1) for _ in range(3))
     weights[-1] = np.log(prior / (1 - prior))
     for step in range(1, rounds + 1):
@@ -125,22 +132,29 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> WordScorer:
     """Fit on at most ``FITTED_TOXIC`` toxic and ``FITTED_UNLABELLED`` other texts that are not held out.
 
     A document counts as toxic when all of its labels say so. Copies of a text
-    are fitted once. The toxic share is taken from the labels.
+    are fitted once. The toxic share is taken from the labels. One task fits the
+    sample, and only the weights that are not zero come back from it.
     """
     known = labels.where(~is_held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
     n_known, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n_toxic:
-        return fit_positive_unlabelled([], [], 0.5)
+        return NOTHING_LEARNED
     texts = documents.select("doc_id", "text").where(~is_held_out(F.col("doc_id")) & F.col("text").isNotNull())
     chosen = known.where("toxic = 1").where(_share("doc_id", FITTED_TOXIC / n_toxic)).select("doc_id").limit(FITTED_TOXIC)
     toxic = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").limit(FITTED_TOXIC)
     unlabelled = texts.where(_share("doc_id", FITTED_UNLABELLED / max(1, documents.count()))).select("text").limit(FITTED_UNLABELLED)
 
-    def distinct_words(sample: DataFrame) -> list[set[str]]:
-        return [words_of(text) for text in sorted(set(sample.toArrow()["text"].to_pylist()))]
-
     prior = min(0.9, max(1e-4, n_toxic / n_known))
-    return fit_positive_unlabelled(distinct_words(toxic), distinct_words(unlabelled), prior)
+
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values("text")
+        toxic, other = (map(words_of, sample["text"][sample["toxic"] == is_toxic]) for is_toxic in (True, False))
+        model = fit_positive_unlabelled(toxic, other, prior)
+        return pd.DataFrame({"feature": [None, *model.weights], "weight": [model.bias, *model.weights.values()]})
+
+    sample = toxic.distinct().withColumn("toxic", F.lit(True)).union(unlabelled.distinct().withColumn("toxic", F.lit(False)))
+    weights = dict(map(tuple, sample.groupBy().applyInPandas(fit, "feature string, weight double").collect()))
+    return WordScorer(weights, weights.pop(None)) if weights else NOTHING_LEARNED
 
 
 def score_toxicity(documents: DataFrame, model: WordScorer) -> Column:
