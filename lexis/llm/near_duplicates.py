@@ -129,9 +129,12 @@ def class_shingles(documents: DataFrame, n: int) -> DataFrame:
 
 
 def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
+    """The ``pairs`` (a, b) whose full shingle sets are similar enough.
+
+    Sets that no pair needs are left out before the join, so a few pairs move few sets.
+    """
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
+    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b")).join(pairs.select("b"), "b", "left_semi")
     shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     both = F.size("of_a") + F.size("of_b") - shared
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= SIMILAR_PERCENT * both).select("a", "b")
@@ -203,7 +206,7 @@ def find_links(buckets: DataFrame, about: DataFrame, sets: DataFrame) -> DataFra
     others = mixed.where("root <> main_root").select("key", F.col("class").alias("pivot"), F.col("about").alias("pivot_about"), F.col("root").alias("other_root"))
     fits = _can_be_similar(F.col("about"), F.col("pivot_about"))
     rest = mixed.join(others, (mixed["key"] == others["key"]) & (F.col("root") != F.col("other_root")) & fits).select(*pair).distinct()
-    last = confirm_links(rest, sets)
+    last = confirm_links(stage(rest, "pairs"), sets)
     return last if links is None else links.union(last)
 
 
