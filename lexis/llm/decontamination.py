@@ -1,8 +1,9 @@
 """Finds benchmark items in training documents, also edited or in part.
 
-Rare word n-grams of an item that a document shares point at a passage; a
-Smith-Waterman alignment of the item with that passage then decides. Test items
-are read in blocks of bounded size, each compared with all documents.
+Word n-grams of an item that a document shares point at a passage; a
+Smith-Waterman alignment of the item with that passage then decides. How common
+an n-gram is plays no part, so a passage is found however often it was copied.
+Test items are read in blocks of bounded size, each compared with all documents.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ BLOCK_BYTES = 16 << 20
 # A match needs half of the item, or this many words of a long one, and never fewer than the least.
 ENOUGH_WORDS, LEAST_WORDS = 13, 8
 ALIGNED_AT_ONCE = 256
-CANDIDATES = "doc_id long, item int, seeds array<int>, start long, passage array<long>"
+CANDIDATES = "doc_id long, item int, start long, passage array<long>"
 
 
 @dataclass
 class ItemBlock:
-    """Test items as word hashes, and their rare n-grams in hash order."""
+    """Test items as word hashes, and their n-grams in hash order."""
 
     ids: list
     words: list[np.ndarray]
@@ -40,19 +41,16 @@ class ItemBlock:
 
     @classmethod
     def of(cls, ids: list, texts: pa.Array) -> ItemBlock:
-        """An n-gram is a seed of an item when no more items share it than share the item's median one."""
+        """Every n-gram of an item is a seed, however many items share it."""
         hashes, first = hash_words(texts, PUNCTUATION, fold_case=True)
         words = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
-        grams = [hash_windows(w, min(SEED_WORDS, len(w))) if len(w) else w for w in words]
-        every, counts = np.unique(np.concatenate([np.unique(g) for g in grams] or [hashes]), return_counts=True)
-        found = []
-        for item, own in enumerate(grams):
-            if len(own) and len(words[item]) >= SEED_WORDS:
-                shared = counts[np.searchsorted(every, own)]
-                found += [(own[place], item, place) for place in np.flatnonzero(shared <= np.median(shared))]
-        found.sort()
-        seeds = np.array([f[0] for f in found], np.uint64)
-        return cls(ids, words, seeds, np.array([f[1] for f in found], np.int64), np.array([f[2] for f in found], np.int64))
+        grams = [hash_windows(w, SEED_WORDS) for w in words]
+        sizes = [len(g) for g in grams]
+        seeds = np.concatenate([*grams, np.zeros(0, np.uint64)])
+        items = np.repeat(np.arange(len(grams)), sizes)
+        places = np.concatenate([*map(np.arange, sizes), np.zeros(0, np.int64)])
+        order = np.argsort(seeds, kind="stable")
+        return cls(ids, words, seeds[order], items[order], places[order])
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -72,7 +70,7 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
 
 
 def find_passages(documents: DataFrame, block: ItemBlock) -> DataFrame:
-    """Passages around shared seeds: doc_id, item, the seeds that point at it, and its words."""
+    """Passages around shared seeds: doc_id, item, where the passage starts, and its words."""
     size = np.array([len(w) for w in block.words], np.int64)
     marked = np.zeros(1 << 22, bool)
     marked[block.seeds & np.uint64(len(marked) - 1)] = True
@@ -100,30 +98,21 @@ def find_passages(documents: DataFrame, block: ItemBlock) -> DataFrame:
                 slack = size[i] // 4 + SEED_WORDS
                 start = max(first[d], begin[members].min() - slack)
                 end = min(first[d + 1], begin[members].max() + size[i] + slack)
-                rows.append((part.column(0)[int(d)].as_py(), int(i), np.unique(seed[members]), start - first[d], words[start:end].view(np.int64)))
-            kinds = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.int64(), pa.list_(pa.int64())]
+                rows.append((part.column(0)[int(d)].as_py(), int(i), start - first[d], words[start:end].view(np.int64)))
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
             columns = [pa.array([row[c] for row in rows], kind) for c, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item", "seeds", "start", "passage"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item", "start", "passage"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, CANDIDATES)
 
 
 def _match_block(documents: DataFrame, block: ItemBlock) -> DataFrame:
     candidates = stage(find_passages(documents, block), "passages")
-    frequency = np.zeros(len(block.seeds), np.int64)
-    for row in candidates.select(F.explode("seeds").alias("seed")).groupBy("seed").count().collect():
-        frequency[row["seed"]] = row["count"]
-    # Of an item's seeds that occur at all, those in no more passages of the corpus than its median one.
-    seen = frequency > 0
-    median = {item: np.median(frequency[seen & (block.seed_item == item)]) for item in np.unique(block.seed_item[seen])}
-    rare = seen & (frequency <= np.array([median.get(item, 0) for item in block.seed_item]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ALIGNED_AT_ONCE):
-                rows = [row for row in batch.slice(start, ALIGNED_AT_ONCE).to_pylist() if rare[row["seeds"]].any()]
-                if not rows:
-                    continue
+                rows = batch.slice(start, ALIGNED_AT_ONCE).to_pylist()
                 items = [block.words[row["item"]] for row in rows]
                 scores = align(items, [np.array(row["passage"], np.int64).view(np.uint64) for row in rows])
                 sizes = np.array([len(item) for item in items])

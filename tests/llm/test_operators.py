@@ -120,6 +120,15 @@ def test_decontamination(spark, docs, no_docs):
     assert decontamination.find_contamination(docs, items.where("false")).count() == 0
 
 
+def test_contamination_of_partial_copies_beside_whole_ones(spark):
+    item, other = [f"q{k}" for k in range(40)], [f"r{k}" for k in range(20)]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:20] + other))], "item_id long, text string")
+    texts = [item, *[["before", *item[:20], f"after{k}"] for k in range(5)]]
+    copies = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_contamination(copies, items).collect()}
+    assert found == {(k, i): 40 if (k, i) == (0, 1) else 20 for k in range(6) for i in (1, 2)}
+
+
 def test_quality_rules(spark, docs, no_docs):
     rng = random.Random(3)
     made = [(i, " ".join(f"w{rng.randint(0, 9999)}" + "##" * (i % 5 == 0) for _ in range(80)), int(i % 5 > 0)) for i in range(300)]
