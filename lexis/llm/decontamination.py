@@ -23,7 +23,8 @@ from lexis.llm.words import PUNCTUATION, hash_windows, hash_words, in_parts
 SEED_WORDS = 5
 BLOCK_BYTES = 16 << 20
 # An alignment counts one for an equal word and minus one for a changed, missing or added one.
-# A match needs half of the item, or this many words of a long one, and never fewer than the least.
+# A match needs half of the item, or this many words of a long one, and never fewer than the least;
+# an item of fewer words than that must be there whole.
 ENOUGH_WORDS, LEAST_WORDS = 13, 8
 ALIGNED_AT_ONCE = 256
 CANDIDATES = "doc_id long, item int, start long, passage array<long>"
@@ -116,7 +117,7 @@ def _match_block(documents: DataFrame, block: ItemBlock) -> DataFrame:
                 items = [block.words[row["item"]] for row in rows]
                 scores = align(items, [np.array(row["passage"], np.int64).view(np.uint64) for row in rows])
                 sizes = np.array([len(item) for item in items])
-                good = scores >= np.maximum(LEAST_WORDS, np.minimum(sizes / 2, ENOUGH_WORDS))
+                good = scores >= np.minimum(sizes, np.maximum(LEAST_WORDS, np.minimum(sizes / 2, ENOUGH_WORDS)))
                 found = [(row["doc_id"], block.ids[row["item"]], row["start"], int(s), s / n) for row, s, n, g in zip(rows, scores, sizes, good) if g]
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
                 columns = [pa.array([row[c] for row in found], kind) for c, kind in enumerate(kinds)]

@@ -129,6 +129,14 @@ def test_contamination_of_partial_copies_beside_whole_ones(spark):
     assert found == {(k, i): 40 if (k, i) == (0, 1) else 20 for k in range(6) for i in (1, 2)}
 
 
+def test_contamination_by_short_items(spark):
+    # The question and the texts are made up for this test.
+    items = spark.createDataFrame([(1, "Who wrote the book of hours?")], "item_id long, text string")
+    texts = ["Asked: who wrote the book of hours? Nobody knew.", "Asked: who wrote the book of days? Nobody knew."]
+    found = decontamination.find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert [(r.doc_id, r.score, r.similarity) for r in found] == [(0, 6, 1.0)]
+
+
 def test_quality_rules(spark, docs, no_docs):
     rng = random.Random(3)
     made = [(i, " ".join(f"w{rng.randint(0, 9999)}" + "##" * (i % 5 == 0) for _ in range(80)), int(i % 5 > 0)) for i in range(300)]
