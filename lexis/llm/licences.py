@@ -7,6 +7,10 @@ removes those differences, so one digest per licence finds every copy.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +45,11 @@ _APACHE_HEADER = (
     "specific language governing permissions and limitations under the License."
 )
 
-# Licence texts and the notices by which a work names its licence, with their SPDX identifiers.
+# Whole licence texts: a folder for each SPDX identifier, with a file for each wording.
+TEXTS = Path(__file__).with_name("licence_texts")
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# Short licence texts and the notices by which a work names its licence, with their SPDX identifiers.
 KNOWN_LICENCES = [
     ("MIT", "MIT License\n" + _PERMISSION),
     ("MIT", _PERMISSION),
@@ -73,6 +81,11 @@ EQUIVALENT_SPELLINGS = [
     ("v4", "version 4"),
 ]
 COPYRIGHT_SIGNS = ["©", "(c)"]
+# What follows "copyright" where a sentence of a licence is wrapped before it, and not in a copyright line.
+IN_SENTENCES = (
+    "notices?|holders?|owners?|ownership|laws?|licenses?|disclaimers?|interests?|permission|patent|statements?|treaty|doctrines|"
+    "representations|resulting|including|and|or|on|of|in|to|under|are|if|then|also|like|those|you|more|line|the software"
+)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -85,7 +98,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.concat(F.lit(" "), text, F.lit(" "))
     for spelling, same in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {same} "))
-    is_notice = r"^ *(copyright (?!notice )|all rights reserved *$)"
+    is_notice = rf"^ *(copyright (?!(?:{IN_SENTENCES}) )|all rights reserved *$)"
     return F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(is_notice), "").otherwise(F.trim(line)))
 
 
@@ -103,10 +116,21 @@ def digest_known(licences: DataFrame) -> DataFrame:
     )
 
 
+def layouts(text: str) -> set[str]:
+    """A licence text as copies lay it out: with and without its appendix and item numbers, and one line a paragraph."""
+    terms, end, _ = text.partition(END_OF_TERMS)
+    found = {text, terms, terms + end}
+    found |= {re.sub(r"(?m)^\s*[0-9]\.\s", "", one) for one in found}
+    return found | {re.sub(r"(?<!\n)\n(?!\n)", " ", one) for one in found}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in licences as a table (licence_id, text)."""
-    rows = [F.struct(F.lit(name).alias("licence_id"), F.lit(text).alias("text")) for name, text in KNOWN_LICENCES]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    """The built-in licences as a table (licence_id, text).
+
+    They are the common ones, not all that exist; ``scan_licences`` takes any table.
+    """
+    rows = KNOWN_LICENCES + [(file.parent.name, text) for file in sorted(TEXTS.glob("*/*.txt")) for text in sorted(layouts(file.read_text("utf-8")))]
+    return spark.createDataFrame(pa.table({"licence_id": [row[0] for row in rows], "text": [row[1] for row in rows]}))
 
 
 def scan_licences(documents: DataFrame, licences: DataFrame) -> DataFrame:

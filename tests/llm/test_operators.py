@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -30,6 +32,19 @@ def test_licences(spark, docs, no_docs):
     assert licences.scan_licences(no_docs, known).count() == 0
 
 
+def test_whole_licence_texts(spark):
+    files = sorted((Path(licences.__file__).parent / "licence_texts").glob("*/*.txt"))
+    texts = [(file.parent.name, file.read_text("utf-8")) for file in files]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= {name for name, _ in texts}
+    copies = [(name, "Copyright 2020 Someone\n\n" + copy) for name, text in texts for copy in (text, text.upper(), re.sub(r"(?<!\n)\n(?!\n)", " ", text))]
+    bullets = "Copyright (c) 2020, Someone\nAll rights reserved.\n\n" + re.sub(r"(?m)^[0-9]\. ", "* ", dict(texts)["BSD-2-Clause"])
+    narrow = "\n\n".join(textwrap.fill(part, 50) for part in dict(texts)["BSD-3-Clause"].split("\n\n"))
+    copies += [("BSD-2-Clause", bullets), ("BSD-3-Clause", narrow)]
+    documents = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(copies)], "doc_id long, text string")
+    found = licences.scan_licences(documents, licences.known_licences(spark)).where("scope = 'document'").collect()
+    assert {r.doc_id: r.licence_id for r in found} == {k: name for k, (name, _) in enumerate(copies)}
+
+
 def test_shards(docs, no_docs):
     dealt = sharding.shuffle_into_shards(docs, 4).select("row.doc_id", "row.text", "shard", "slot").collect()
     assert Counter((r.doc_id, r.text) for r in dealt) == Counter(ROWS)
