@@ -2,17 +2,20 @@
 
 Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are
 found by pattern and check. Secrets have no fixed form, so several weak
-labelers vote on every long word: its shape, a list of names that secrets are
-given, and the signs around it. Expectation-maximisation finds from all votes
-how far each labeler can be trusted, without any labelled text, and its
-estimates train the classifier that decides about each word.
+labelers vote on every long word, and on every word that is assigned to a name
+that secrets are given. Expectation-maximisation finds from all votes how far
+each labeler can be trusted, without any labelled text. Its estimates are the
+labels from which a logistic regression learns to tell secrets by their votes
+and their characters.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +28,13 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?+[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-SECRET = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+LONG_WORD = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 KINDS = ["email", "ip", "card", "phone", "secret"]
 
 SECRET_NAMES = ["token", "secret", "password", "passwd", "api_key", "apikey", "access_key", "private_key", "bearer", "credential"]
+# A value of any length after a name of secrets and a sign, without the full stop of a sentence.
+NAMED_WORD = rf"""(?<=[=: "'])(?<=[=:][ "']{{0,2}})(?<=(?i:{"|".join(SECRET_NAMES)})["']?[ ]?[=:][ ]?["']?)[^\s"'<>,;]{{4,}}(?<![.])"""
+SECRET = f"{LONG_WORD}|{NAMED_WORD}"
 KEY_SHAPES = r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{30,}|(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]{24,})$"
 CONTEXT_CHARS = 24
 ACCEPTED = 0.5
@@ -90,71 +96,105 @@ def checked_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def secret_votes(text: Column) -> Column:
-    """Long words with the labelers' votes: array of (start, end, votes), one bit per labeler."""
+# What is noted of each candidate, one bit each: the labelers' votes, then what else the classifier looks at.
+MARKS = ["key_shape", "named", "assigned", "mixed", "joined", "varied", "digit", "upper", "lower", "other", "long", "is_word"]
+# Labelers that have a say about long words, and about shorter ones, which are all named and assigned.
+LABELERS = {True: ["key_shape", "named", "assigned", "mixed"], False: ["joined", "varied"]}
 
-    def voted(s: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS))))
-        labelers = [
-            s["value"].rlike(KEY_SHAPES),
-            before.rlike("(?:" + "|".join(SECRET_NAMES) + ")[^a-z]*$"),
-            before.rlike("[=:] *[\"']?$"),
-            s["value"].rlike("[0-9].*[A-Za-z].*[0-9]"),
-        ]
-        votes = sum((F.when(vote, 1 << bit).otherwise(0) for bit, vote in enumerate(labelers)), F.lit(0))
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), votes.alias("votes"))
-
-    return F.transform(located(text, SECRET), voted)
-
-
-N_LABELERS = 4
 
+def secret_marks(text: Column) -> Column:
+    """Words that may be secrets, with their marks: array of (start, end, marks)."""
 
-def estimate_reliabilities(counts: dict[int, int], rounds: int = 100) -> tuple[float, list[tuple[float, float]]]:
-    """The share of secrets and, for each labeler, how often it votes on secrets and on other words.
-
-    Expectation-maximisation over vote patterns, starting from the majority. One
-    secret and one other word on which labelers are mostly right are assumed on
-    top, so that patterns never seen have a defined answer.
+    def marked(s: Column) -> Column:
+        before = F.lower(F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS))))
+        value = s["value"]
+        tests = {
+            "key_shape": value.rlike(KEY_SHAPES),
+            "named": before.rlike("(?:" + "|".join(SECRET_NAMES) + ")[^a-z]*$"),
+            "assigned": before.rlike("[=:] *[\"']?$"),
+            "mixed": value.rlike("[0-9].*[A-Za-z].*[0-9]"),
+            "joined": before.rlike("(?:=|[\"'])$"),
+            "varied": value.rlike("[0-9]|[a-z].*[A-Z]|[^A-Za-z0-9].*[^A-Za-z0-9]"),
+            "digit": value.rlike("[0-9]"),
+            "upper": value.rlike("[A-Z]"),
+            "lower": value.rlike("[a-z]"),
+            "other": value.rlike("[^A-Za-z0-9]"),
+            "long": F.length(value) >= 32,
+            "is_word": value.rlike("^[A-Za-z0-9+/_-]{20,}$"),
+        }
+        marks = sum((F.when(tests[name], 1 << bit).otherwise(0) for bit, name in enumerate(MARKS)), F.lit(0))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), marks.alias("marks"))
+
+    return F.transform(located(text, SECRET), marked)
+
+
+def estimate_secrets(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """How probable a secret is for each row of ``votes`` (one column per labeler), seen ``counts`` times.
+
+    Expectation-maximisation, starting from the majority. One secret and one
+    other word on which labelers are mostly right are assumed on top, so that
+    votes never seen have a defined answer.
     """
-    share, rates = 0.1, [(0.8, 0.1)] * N_LABELERS
+    share, on_secret, on_other = 0.1, np.full(votes.shape[1], 0.8), np.full(votes.shape[1], 0.1)
     for _ in range(rounds):
-        secret, other = 1.0, 1.0
-        votes = [[0.8, 0.1] for _ in range(N_LABELERS)]
-        for pattern, n in counts.items():
-            p = secret_probability(pattern, share, rates)
-            secret, other = secret + n * p, other + n * (1 - p)
-            for bit in range(N_LABELERS):
-                if pattern >> bit & 1:
-                    votes[bit][0] += n * p
-                    votes[bit][1] += n * (1 - p)
-        share = secret / (secret + other)
-        rates = [(a / secret, b / other) for a, b in votes]
-    return share, rates
-
-
-def secret_probability(pattern: int, share: float, rates: list[tuple[float, float]]) -> float:
-    odds = math.log(share / (1 - share))
-    for bit, (on_secret, on_other) in enumerate(rates):
-        a, b = (on_secret, on_other) if pattern >> bit & 1 else (1 - on_secret, 1 - on_other)
-        odds += math.log(max(a, 1e-9) / max(b, 1e-9))
-    return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
-
-
-def train_span_classifier(documents: DataFrame) -> list[int]:
-    """The vote patterns that mean a secret, from the votes on every long word of ``documents``."""
+        odds = math.log(share / (1 - share)) + np.where(votes, np.log(on_secret / on_other), np.log((1 - on_secret) / (1 - on_other))).sum(axis=1)
+        probable = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+        secret, other = counts * probable, counts * (1 - probable)
+        share = (1 + secret.sum()) / (2 + counts.sum())
+        on_secret, on_other = (0.8 + secret @ votes) / (1 + secret.sum()), (0.1 + other @ votes) / (1 + other.sum())
+    return probable
+
+
+def fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float = 0.01, steps: int = 50) -> np.ndarray:
+    """Weights (the constant last) of a logistic regression on labels between 0 and 1, by damped Newton steps."""
+    x = np.column_stack([features, np.ones(len(features))])
+    loss = lambda w: counts @ (np.logaddexp(0, x @ w) - labels * (x @ w)) + penalty / 2 * w @ w
+    weights = np.zeros(x.shape[1])
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -500, 500)))
+        step = np.linalg.solve((x.T * (counts * p * (1 - p))) @ x + penalty * np.eye(len(weights)), x.T @ (counts * (labels - p)) - penalty * weights)
+        size = 1.0
+        while size > 1e-6 and loss(weights + size * step) > loss(weights):
+            size /= 2
+        weights = weights + size * step
+    return weights
+
+
+def train_span_classifier(documents: DataFrame) -> dict[bool, list[float]]:
+    """Weights of the marks and a constant, for long words (True) and for shorter ones, from all candidates in ``documents``.
+
+    Only the number of candidates with equal marks reaches the driver. Every
+    combination of votes is learned from at least a little, so that a kind of
+    secret that these texts lack is still told by its votes.
+    """
     text = F.coalesce("text", F.lit(""))
-    patterns = documents.select(F.explode(secret_votes(text)).alias("span")).groupBy("span.votes").count().collect()
-    counts = defaultdict(int, {row["votes"]: row["count"] for row in patterns})
-    share, rates = estimate_reliabilities(counts)
-    return [pattern for pattern in range(1 << N_LABELERS) if secret_probability(pattern, share, rates) >= ACCEPTED]
+    found = documents.select(F.explode(secret_marks(text)).alias("span")).groupBy("span.marks").count().collect()
+    weights = {}
+    for is_word, labelers in LABELERS.items():
+        columns = [MARKS.index(name) for name in labelers]
+        counts = Counter({tuple(row["marks"] >> bit & 1 for bit in range(len(MARKS))): row["count"] for row in found if bool(row["marks"] >> MARKS.index("is_word") & 1) == is_word})
+        for votes in product((0, 1), repeat=len(labelers)):
+            marks = np.zeros(len(MARKS), int)
+            marks[columns], marks[MARKS.index("is_word")] = votes, is_word
+            counts[tuple(marks.tolist())] += 0
+        features, seen = np.array(list(counts)), np.array(list(counts.values()), float)
+        labels = estimate_secrets(features[:, columns], seen)
+        weights[is_word] = fit_logistic(features, labels, np.maximum(seen, 1)).tolist()
+    return weights
+
+
+def is_secret(marks: Column, weights: dict[bool, list[float]]) -> Column:
+    """Whether the classifier finds a secret more probable than ``ACCEPTED``."""
+    score = lambda w: sum((F.when(marks.bitwiseAND(1 << bit) != 0, w[bit]).otherwise(0.0) for bit in range(len(MARKS))), F.lit(w[-1]))
+    least = math.log(ACCEPTED / (1 - ACCEPTED))
+    return F.when(marks.bitwiseAND(1 << MARKS.index("is_word")) != 0, score(weights[True]) >= least).otherwise(score(weights[False]) >= least)
 
 
 def find_spans(documents: DataFrame, text: str = "text") -> Column:
     """All spans of a text by kind and start, as one column: array of (kind, start, end)."""
-    secret = train_span_classifier(documents.select(F.col(text).alias("text")))
+    weights = train_span_classifier(documents.select(F.col(text).alias("text")))
     whole = F.coalesce(F.col(text), F.lit(""))
-    chosen = F.filter(secret_votes(whole), lambda s: s["votes"].isin(secret) if secret else F.lit(False))
+    chosen = F.filter(secret_marks(whole), lambda s: is_secret(s["marks"], weights))
     return F.concat(*checked_spans(whole).values(), _spans("secret", chosen))
 
 

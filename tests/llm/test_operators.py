@@ -166,6 +166,18 @@ def test_quality_rules(spark, docs, no_docs):
     assert quality_rules.filter_quality(no_docs, texts.drop("text")).count() == 0
 
 
+def test_short_secrets_after_their_names(spark):
+    # All passwords and tokens are made up for this test.
+    rng = random.Random(6)
+    texts = ["login with password=hT7pq2Lx9vRb now", 'set "api_key": "k3y-Zz81!" here', "Forgot the password: please ask us.", "a plain text-with-a-very-long-hyphenated-word in it"]
+    texts += [f"the token {rng.getrandbits(160):040x} was here" for _ in range(200)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = dict(documents.select("doc_id", personal_data.mask_spans(F.col("text"), personal_data.find_spans(documents))).collect())
+    assert masked[0] == "login with password=<SECRET> now" and masked[1] == 'set "api_key": "<SECRET>" here'
+    assert masked[2] == texts[2] and masked[3] == texts[3]
+    assert {masked[k] for k in range(4, 204)} == {"the token <SECRET> was here"}
+
+
 def test_personal_data(docs, no_docs):
     found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
     text = dict(ROWS)[9]
