@@ -90,11 +90,10 @@ def learn_rules(labelled: DataFrame) -> list[list[str]]:
 
     ``labelled`` has one column per feature, ``poor`` (boolean) and ``grow``
     (boolean: rules grow on these rows and are pruned on the others). Every
-    step is one aggregate over all labelled rows. Without poor or good rows the
+    step is two aggregates over the labelled rows that the growing rule still
+    covers: one for thresholds, one for what they separate. Without poor or good rows the
     list is empty.
     """
-    cuts = labelled.agg(*(F.percentile_approx(name, [i / THRESHOLDS for i in range(1, THRESHOLDS)], 1000).alias(name) for name in FEATURES)).first()
-    tests = [f"{name} {sign} {float(cut)!r}D" for name in FEATURES for cut in sorted(set(cuts[name] or [])) for sign in ("<=", ">")]
     rules: list[list[str]] = []
     while len(rules) < MOST_RULES:
         left = " and ".join(f"not ({' and '.join(rule)})" for rule in rules) or "true"
@@ -102,7 +101,11 @@ def learn_rules(labelled: DataFrame) -> list[list[str]]:
         poor, good = _covered(labelled, [f"{left} and grow"])[0]
         while len(rule) < MOST_CONDITIONS and good and poor:
             inside = " and ".join([left, "grow", *rule])
-            counts = _covered(labelled.where(inside), tests)
+            covered = labelled.where(inside)
+            below = _thresholds(covered)
+            counts = _covered(covered, below)
+            tests = below + [test.replace("<=", ">") for test in below]
+            counts += [(poor - p, good - g) for p, g in counts]
             gain = [p * (math.log2(p / (p + g)) - math.log2(poor / (poor + good))) if p else 0.0 for p, g in counts]
             best = max(range(len(tests)), key=gain.__getitem__, default=None)
             if best is None or gain[best] <= 0:
@@ -122,6 +125,14 @@ def learn_rules(labelled: DataFrame) -> list[list[str]]:
     return rules
 
 
+def _thresholds(rows: DataFrame) -> list[str]:
+    """Upper bounds on each feature at the quantiles of poor and of good rows, ends included, so that rare extremes have bounds of their own."""
+    levels = [i / THRESHOLDS for i in range(THRESHOLDS + 1)]
+    kinds = {"poor": F.col("poor"), "good": ~F.col("poor")}
+    cuts = rows.agg(*(F.percentile_approx(F.when(of_kind, F.col(name)), levels, 1000).alias(f"{kind} {name}") for name in FEATURES for kind, of_kind in kinds.items())).first()
+    return [f"{name} <= {float(cut)!r}D" for name in FEATURES for cut in sorted({cut for kind in kinds for cut in cuts[f"{kind} {name}"] or []})]
+
+
 def _covered(rows: DataFrame, conditions: list[str]) -> list[tuple[int, int]]:
     """(poor, good) rows that meet each condition."""
     if not conditions:

@@ -166,6 +166,18 @@ def test_quality_rules(spark, docs, no_docs):
     assert quality_rules.filter_quality(no_docs, texts.drop("text")).count() == 0
 
 
+def test_rare_extremes_get_a_quality_rule(spark):
+    rng = random.Random(5)
+    made = []
+    for i in range(1500):
+        marked = rng.randint(60, 70) if i % 50 == 0 else rng.randint(0, 50)
+        words = [("#" if k < marked else "w") + str(rng.randint(10000, 99999)) for k in range(80)]
+        made.append((i, " ".join(words), int(i % 50 > 0)))
+    texts = spark.createDataFrame(made, "doc_id long, text string, quality int")
+    judged = quality_rules.filter_quality(texts.drop("quality"), texts.drop("text")).join(texts, "doc_id").collect()
+    assert all(r.kept == (r.quality == 1) for r in judged)
+
+
 def test_short_secrets_after_their_names(spark):
     # All passwords and tokens are made up for this test.
     rng = random.Random(6)
