@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexis.llm.components import smallest_reachable
+from lexis.llm.listed import maybe_listed
 from lexis.llm.staging import read_documents, stage
 from lexis.llm.words import hash_windows, hash_words, in_parts, mix
 
@@ -133,8 +134,8 @@ def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     Sets that no pair needs are left out before the join, so a few pairs move few sets.
     """
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b")).join(pairs.select("b"), "b", "left_semi")
+    needed = lambda side: sets.select(F.col("class").alias(side), F.col("shingles").alias(f"of_{side}")).join(pairs.select(side), side, "left_semi")
+    left, right = needed("a"), needed("b")
     shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     both = F.size("of_a") + F.size("of_b") - shared
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= SIMILAR_PERCENT * both).select("a", "b")
@@ -231,7 +232,7 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     buckets = stage(banded.join(shared, "key"), "buckets")
     about = F.struct("n", *(F.col("sketch")[i].alias(part) for i, part in enumerate(SKETCH + PARITY))).alias("about")
     candidates = stage(classes.join(buckets.select("class").distinct(), "class").select("class", "doc_id", about), "candidates")
-    texts = documents.join(candidates.select(F.col("doc_id").alias("chosen")), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+    texts = documents.where(maybe_listed(candidates.select("doc_id"), F.col("doc_id")))
     sets = stage(class_shingles(texts, shingle_words).groupBy("class").agg(F.first("shingles").alias("shingles")), "shingles")
     roots = stage(smallest_reachable(find_links(buckets, candidates.select("class", "about"), sets)), "roots")
 
