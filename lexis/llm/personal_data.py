@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
@@ -26,7 +27,7 @@ from lexis.llm.staging import read_documents
 # start (or where the last match ended), so long runs of letters or digits take linear time.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
-CARD = r"[0-9](?:[ -]?+[0-9])++"
+CARD = r"(?<![0-9])[0-9](?:[ -]?+[0-9]){15,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 LONG_WORD = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 KINDS = ["email", "ip", "card", "phone", "secret"]
@@ -39,7 +40,8 @@ KEY_SHAPES = r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-
 CONTEXT_CHARS = 24
 ACCEPTED = 0.5
 
-SPAN = "struct<kind:string,start:int,end:int>"
+PLACE = "struct<start:int,end:int,value:string>"
+BLOCK_ITEMS, BLOCK_CHARS = 512, 4096
 
 
 def _digits(value: Column) -> Column:
@@ -58,26 +60,57 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(8, 15)
 
 
+def read_on(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], found_type: str) -> Column:
+    """Reads a filled array from left to right: struct of end (where reading got to in a text) and found (one value per item).
+
+    ``step`` takes the end so far and an item and gives the new end and the item's value. Appending copies an array,
+    so values are gathered in short blocks first, which keeps the time in proportion to the number of items.
+    """
+    none = lambda kind: F.array().cast(f"array<{kind}>")
+
+    def add(done: Column, place: Column) -> Column:
+        end, value = step(done["end"], F.get(items, place))
+        return F.struct(end.alias("end"), F.concat(done["found"], F.array(value)).alias("found"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        places = F.sequence(block * BLOCK_ITEMS, F.least((block + 1) * BLOCK_ITEMS, F.size(items)) - 1)
+        read = F.aggregate(places, F.struct(done["end"].alias("end"), none(found_type).alias("found")), add)
+        return let(read, lambda r: F.struct(r["end"].alias("end"), F.concat(done["blocks"], F.array(r["found"])).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("end"), none(f"array<{found_type}>").alias("blocks"))
+    blocks = F.sequence(F.lit(0), F.ceil(F.size(items) / BLOCK_ITEMS).cast("int") - 1)
+    return F.aggregate(blocks, start, add_block, lambda done: F.struct(done["end"].alias("end"), F.flatten(done["blocks"]).alias("found")))
+
+
+def in_blocks(text: Column) -> Column:
+    """``text`` in pieces of ``BLOCK_CHARS``: finding a place in a string takes time in proportion to what lies before it."""
+    return F.when(F.length(text) <= BLOCK_CHARS, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0))
+
+
+def part_of(blocks: Column, start: Column, length: Column) -> Column:
+    """``length`` characters from place ``start`` (from 0) of a text in blocks."""
+    first = F.floor(start / BLOCK_CHARS).cast("int")
+    last = F.floor((start + length) / BLOCK_CHARS).cast("int")
+    return F.substring(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), start % BLOCK_CHARS + 1, length)
+
+
 def located(text: Column, pattern: str) -> Column:
     """Every match of ``pattern`` with its place: array of (start, end, value).
 
     The pieces between the matches and the matches themselves add up to the text, which gives the places.
     """
 
-    def places(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        empty = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    def step(end: Column, pair: Column) -> tuple[Column, Column]:
+        start = end + F.length(pair["gap"])
+        after = start + F.length(pair["value"])
+        return after, F.struct(start.alias("start"), after.alias("end"), pair["value"].alias("value"))
 
-        def add(done: Column, pair: Column) -> Column:
-            start = done["end"] + F.length(pair["gap"])
-            end = start + F.length(pair["value"])
-            span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-            return F.struct(end.alias("end"), F.concat(done["found"], F.array(span)).alias("found"))
-
-        pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-        return F.aggregate(pairs, empty, add)["found"]
+    def places(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        pairs = F.zip_with(gaps, found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+        return let(pairs, lambda pairs: read_on(pairs, step, PLACE))["found"]
 
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    none = F.array().cast(f"array<{PLACE}>")
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), lambda found: F.when(F.size(found) == 0, none).otherwise(places(found)))
 
 
@@ -87,7 +120,7 @@ def _spans(kind: str, found: Column) -> Column:
 
 def checked_spans(text: Column) -> dict[str, Column]:
     """Spans of each well-formed kind; a match that fails its check is dropped."""
-    emails = F.when(F.contains(text, F.lit("@")), located(text, EMAIL)).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    emails = F.when(F.contains(text, F.lit("@")), located(text, EMAIL)).otherwise(F.array().cast(f"array<{PLACE}>"))
     return {
         "email": _spans("email", emails),
         "ip": _spans("ip", F.filter(located(text, IP), lambda s: _is_ip(s["value"]))),
@@ -105,8 +138,8 @@ LABELERS = {True: ["key_shape", "named", "assigned", "mixed"], False: ["joined",
 def secret_marks(text: Column) -> Column:
     """Words that may be secrets, with their marks: array of (start, end, marks)."""
 
-    def marked(s: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS))))
+    def marked(blocks: Column, s: Column) -> Column:
+        before = F.lower(part_of(blocks, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), F.least(s["start"], F.lit(CONTEXT_CHARS))))
         value = s["value"]
         tests = {
             "key_shape": value.rlike(KEY_SHAPES),
@@ -125,7 +158,7 @@ def secret_marks(text: Column) -> Column:
         marks = sum((F.when(tests[name], 1 << bit).otherwise(0) for bit, name in enumerate(MARKS)), F.lit(0))
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), marks.alias("marks"))
 
-    return F.transform(located(text, SECRET), marked)
+    return let(located(text, SECRET), lambda found: let(in_blocks(text), lambda blocks: F.transform(found, lambda s: marked(blocks, s))))
 
 
 def estimate_secrets(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -220,17 +253,17 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def mask_spans(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; of overlapping spans the first stands for all."""
 
-    def add(done: Column, s: Column) -> Column:
-        inside = s["start"] < done["end"]
-        piece = F.concat(F.substring(text, done["end"] + 1, s["start"] - done["end"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.struct(
-            F.greatest(done["end"], s["end"]).alias("end"), F.when(inside, done["parts"]).otherwise(F.concat(done["parts"], F.array(piece))).alias("parts")
-        )
+    def masked(blocks: Column, items: Column) -> Column:
+        def step(end: Column, s: Column) -> tuple[Column, Column]:
+            piece = F.concat(part_of(blocks, end, s["start"] - end), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+            return F.greatest(end, s["end"]), F.when(s["start"] >= end, piece)
+
+        rest = lambda done: F.concat(F.array_join(done["found"], ""), F.substring(text, done["end"] + 1, F.length(text)))
+        return let(read_on(items, step, "string"), rest)
 
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    none = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["end"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, none, add, finish))
+    whole = let(ordered, lambda items: let(in_blocks(text), lambda blocks: masked(blocks, items)))
+    return F.when(F.size(spans) == 0, text).otherwise(whole)
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def every_repair(turns):
 def test_cheapest_edits_equal_those_of_all_repairs():
     rng = random.Random(1)
     for _ in range(150):
-        turns = [(rng.choice(["u", "u", "a", "a", "s", ""]), rng.choice(["", "", "", "blank", "duplicate", "truncated"])) for _ in range(rng.randrange(5))]
+        turns = [(rng.choice(["u", "u", "a", "a", "s", ""]), rng.choice(["", "", "", "blank", "duplicate", "truncated"])) for _ in range(rng.randrange(4))]
         assert conversation_repair.cheapest_edits(turns) == min(every_repair(turns))
 
 

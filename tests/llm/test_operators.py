@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,40 @@ def test_contamination_of_partial_copies_beside_whole_ones(spark):
     assert found == {(k, i): 40 if (k, i) == (0, 1) else 20 for k in range(6) for i in (1, 2)}
 
 
+def test_contamination_equals_that_of_all_pairs(spark):
+    rng = random.Random(8)
+    common = "which of the following is true about".split()
+    items = [common * (k % 3 == 0) + [f"q{rng.randrange(60 + 40 * k)}" for _ in range(rng.randrange(3, 50))] for k in range(30)]
+    texts = []
+    for k in range(120):
+        copy = list(items[k % 30])
+        for _ in range(rng.randrange(len(copy))):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = [f"x{rng.randrange(99)}"] * rng.randrange(2)
+            copy = copy or ["x"]
+        texts.append([f"y{rng.randrange(99)}" for _ in range(rng.randrange(30))] + copy + common + copy[: k % 20])
+    texts.append([w if k % 5 else "changed" for k, w in enumerate(items[1] + items[2])])
+    expected = {}
+    code = {word: k + 2 for k, word in enumerate(sorted({w for words in items + texts for w in words}))}
+    as_codes = lambda words: np.array([code[w] for w in words], np.uint64)
+    for i, item in enumerate(items):
+        scores = decontamination.align([as_codes(item)] * len(texts), [as_codes(text) for text in texts])
+        needed = min(len(item), max(8, min(len(item) / 2, 13)))
+        expected |= {(d, i): s for d, s in enumerate(scores.tolist()) if s >= needed and len(item) >= 5}
+    frame = lambda rows, name: spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(rows)], f"{name} long, text string")
+    found = decontamination.find_contamination(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == expected and len(expected) > 60
+
+
+def test_common_openings_make_no_candidates(spark):
+    # Questions and texts are made up for this test.
+    opening = "which of the following is true about"
+    items = [f"{opening} " + " ".join(f"item{k}word{j}" for j in range(9)) for k in range(300)]
+    texts = spark.createDataFrame([(k, f"{opening} " + " ".join(f"text{k}word{j}" for j in range(30))) for k in range(300)], "doc_id long, text string")
+    block = decontamination.ItemBlock.of(list(range(300)), pa.array(items))
+    assert decontamination.find_passages(texts, block).count() == 0
+
+
 def test_contamination_by_short_items(spark):
     # The question and the texts are made up for this test.
     items = spark.createDataFrame([(1, "Who wrote the book of hours?")], "item_id long, text string")
@@ -202,6 +237,35 @@ def test_personal_data(docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def plain_spans(text):
+    """Personal data by Python's patterns; a match that fails its check is dropped."""
+    luhn = lambda digits: sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+    digits = lambda match: re.sub("[^0-9]", "", match)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    return [f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, good) in kinds.items() for m in re.finditer(pattern, text) if good(m[0])]
+
+
+def test_well_formed_spans_equal_those_of_plain_patterns(spark):
+    # All addresses and numbers are made up for this test.
+    rng = random.Random(9)
+    parts = ["a.b@c-d.org", "x@y", "@", "10.0.0.255", "1.2.3.4.5.6.7.8", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "4111111111111111", "12 34 ", "5", "-", " ", ".", "+", "+49 (0)30 1234567", "+1", "Grüße 🙂 ", "\n", "word"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
+    texts += ["10.0.0.1 or +49 30 1234567 é " * 1500, "1234 x " * 20000 + "4111 1111 1111 1111"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        expected = plain_spans(texts[r.doc_id])
+        assert [s for s in r.spans.split(",") if s and not s.startswith("secret")] == expected, texts[r.doc_id][:200]
+        assert r.n_card == sum(s.startswith("card") for s in expected)
+    long = spark.createDataFrame([(texts[-2],)], "text string")
+    masked = long.select(personal_data.mask_spans(F.col("text"), personal_data.find_spans(long))).first()[0]
+    assert masked == "<IP> or <PHONE> é " * 1500
+
+
 def test_super_min_hash_estimates_similarity():
     rng = np.random.default_rng(4)
     agree = []
