@@ -6,6 +6,8 @@ A bitmap of the listed keys tells that where the rows are; only the rest is join
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,29 +20,41 @@ from lexis.llm.staging import stage
 BITS_PER_KEY, MOST_BITS = 16, 1 << 27
 
 
-def maybe_listed(listed: DataFrame, key: Column) -> Column:
-    """True for every ``key`` in the only column of ``listed``, and for a few others; null is a key like any other."""
-    name = listed.columns[0]
-    n_bits = 1 << max(6, min(MOST_BITS.bit_length() - 1, (BITS_PER_KEY * listed.count()).bit_length()))
-    places = lambda column: [F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(n_bits)) for seed in (1, 2)]
-    marks = listed.select(F.explode(F.array(*places(F.col(name)))).alias("place"))
-    words = marks.groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
-    bitmap = np.zeros(n_bits // 64, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    bitmap = bitmap.view(np.uint8)
+@dataclass
+class KeyMarks:
+    """A bitmap that marks every listed key, and by chance a few others; null is a key like any other."""
 
-    @F.pandas_udf("boolean")
-    def marked(first: pd.Series, second: pd.Series) -> pd.Series:
-        found = [(bitmap[place // 8] >> (place % 8)) & 1 for place in (first.to_numpy(), second.to_numpy())]
-        return pd.Series((found[0] & found[1]).astype(bool))
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, listed: DataFrame) -> KeyMarks:
+        """The marks of all keys in the only column of ``listed``."""
+        found = cls(np.zeros(max(8, min(MOST_BITS, 1 << (BITS_PER_KEY * listed.count()).bit_length()) // 8), np.uint8))
+        marks = listed.select(F.explode(F.array(*found.places(F.col(listed.columns[0])))).alias("place"))
+        words = marks.groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
+        found.bits.view(np.int64)[words["word"].to_numpy()] = words["bits"].to_numpy()
+        return found
+
+    def places(self, key: Column) -> list[Column]:
+        """The two bits that stand for a key."""
+        return [F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(8 * len(self.bits))) for seed in (1, 2)]
 
-    return marked(*places(key))
+    def has(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether both bits of each key are marked."""
+        one, other = ((self.bits[place // 8] >> (place % 8)) & 1 for place in (first, second))
+        return (one & other).astype(bool)
 
 
 def split_listed(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``key`` is surely not in ``listed``, and the others as (row, key), to be joined."""
     keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
-    maybe = maybe_listed(listed, F.col("key"))
+    marks = KeyMarks.of(listed)
+
+    @F.pandas_udf("boolean")
+    def marked(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series(marks.has(first.to_numpy(), second.to_numpy()))
+
+    maybe = marked(*marks.places(F.col("key")))
     return keyed.where(~maybe).select("row.*"), keyed.where(maybe)
 
 

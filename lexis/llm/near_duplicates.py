@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexis.llm.components import smallest_reachable
-from lexis.llm.listed import maybe_listed
+from lexis.llm.listed import KeyMarks
 from lexis.llm.staging import read_documents, stage
 from lexis.llm.words import hash_windows, hash_words, in_parts, mix
 
@@ -117,16 +117,17 @@ def sign_documents(documents: DataFrame, n: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, schema)
 
 
-def class_shingles(documents: DataFrame, n: int) -> DataFrame:
-    """The full shingle set of every document: class, shingles."""
+def class_shingles(documents: DataFrame, n: int, chosen: KeyMarks) -> DataFrame:
+    """The full shingle set of every document whose id is marked: class, shingles."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_parts(batches):
+        marked = (b.filter(pa.array(chosen.has(b.column(1).to_numpy(), b.column(2).to_numpy()))) for b in batches)
+        for part in in_parts(marked):
             found = [elements for elements in shingle_sets(part.column(0), n) if len(elements)]
             columns = [pa.array(map(_class_of, found), pa.binary()), pa.array([e.view(np.int64) for e in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["class", "shingles"])
 
-    return documents.select("text").mapInArrow(sets, "class binary, shingles array<long>")
+    return documents.select("text", *(place.alias(f"place{k}") for k, place in enumerate(chosen.places(F.col("doc_id"))))).mapInArrow(sets, "class binary, shingles array<long>")
 
 
 def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -232,8 +233,8 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     buckets = stage(banded.join(shared, "key"), "buckets")
     about = F.struct("n", *(F.col("sketch")[i].alias(part) for i, part in enumerate(SKETCH + PARITY))).alias("about")
     candidates = stage(classes.join(buckets.select("class").distinct(), "class").select("class", "doc_id", about), "candidates")
-    texts = documents.where(maybe_listed(candidates.select("doc_id"), F.col("doc_id")))
-    sets = stage(class_shingles(texts, shingle_words).groupBy("class").agg(F.first("shingles").alias("shingles")), "shingles")
+    chosen = KeyMarks.of(candidates.select("doc_id"))
+    sets = stage(class_shingles(documents, shingle_words, chosen).groupBy("class").agg(F.first("shingles").alias("shingles")), "shingles")
     roots = stage(smallest_reachable(find_links(buckets, candidates.select("class", "about"), sets)), "roots")
 
     rooted = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select("class", "doc_id", F.coalesce("root", "class").alias("root"))
