@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexis.functions.lines import POSTING_PATTERN, holds_separator, is_number, try_double
+from lexis.operators import changes as ch
 from lexis.operators import index_lines as il
 from lexis.operators import indexing as ix
 from lexis.operators import score_lines as sl
@@ -37,6 +38,15 @@ def index_corpus(corpus: DataFrame, out_path: str) -> DataFrame:
     return _spark(corpus).read.parquet(out_path)
 
 
+def refresh_index(index: DataFrame, latest: DataFrame, out_path: str) -> DataFrame:
+    """Write a corpus index brought up to date with changed files (``doc, text``), clustered by (term, doc).
+
+    ``index`` is the written index before the changes; ``out_path`` must be another place.
+    """
+    write_clustered(ch.refresh_index(index, latest), out_path)
+    return _spark(index).read.parquet(out_path)
+
+
 def weigh_corpus(corpus: DataFrame, out_path: str) -> DataFrame:
     """Write every posting with ``weight = tf / df``, clustered by (term, doc)."""
     write_clustered(ix.weigh_postings(ix.build_index(corpus)), out_path)

@@ -18,11 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexis.operators import changes as ch
 from lexis.operators import index_lines as il
 from lexis.operators import indexing as ix
 from lexis.operators import score_lines as sl
 from lexis.operators import search as se
+from lexis.operators import similar as si
 from lexis.operators import store as st
+from lexis.operators import suggest as su
 from lexis.plans import jobs
 from lexis.session import new_run_dir
 from lexis.sinks.tables import write_clustered
@@ -163,6 +166,25 @@ def approx_top_terms(spark: SparkSession, tables: str) -> DataFrame:
     return ix.approximate_top_terms(ix.approximate_document_frequencies(_corpus(spark, tables)), TOP_K)
 
 
+def refresh_corpus_index(spark: SparkSession, tables: str) -> DataFrame:
+    """The corpus index after the logged file changes, corrected from the one written before them."""
+    latest = ch.latest_changes(src.read_file_changes(spark, tables))
+    return jobs.refresh_index(_stored_index(spark, tables), latest, new_run_dir(spark, "refreshed-index"))
+
+
+def corpus_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """All pairs of current corpus files whose term sets are nearly equal."""
+    latest = ch.latest_changes(src.read_file_changes(spark, tables))
+    return si.near_duplicate_pairs(ch.current_corpus(_corpus(spark, tables), latest), refresh_corpus_index(spark, tables))
+
+
+def similar_corpus_files(spark: SparkSession, tables: str, path: str | None = None, k: int = TOP_K) -> DataFrame:
+    """The ``k`` corpus files most like the one at ``path`` (default: the first path)."""
+    weighted = weigh_corpus_files(spark, tables)
+    path = weighted.agg(F.min("doc")).first()[0] or "" if path is None else path
+    return si.most_similar(weighted, path, k)
+
+
 # ----------------------------------------------------------------- corpus search
 
 
@@ -174,7 +196,7 @@ def _corpus_weights(spark: SparkSession, tables: str) -> DataFrame:
 def search_corpus(
     spark: SparkSession, tables: str, words: Sequence[str] | None = None, limit: int | None = None
 ) -> DataFrame:
-    words = words or _widest_corpus_terms(spark, tables, SEARCH_WORDS)
+    words = _widest_corpus_terms(spark, tables, SEARCH_WORDS) if words is None else words
     return se.search(_corpus_weights(spark, tables), words, limit)
 
 
@@ -183,18 +205,18 @@ def top_k_search(spark: SparkSession, tables: str, words: Sequence[str] | None =
 
 
 def score_documents(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
-    words = words or _widest_corpus_terms(spark, tables, FILTER_WORDS)
+    words = _widest_corpus_terms(spark, tables, FILTER_WORDS) if words is None else words
     return se.score_documents(_corpus_weights(spark, tables), words)
 
 
 def intersect_term_hits(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
-    words = words or _widest_corpus_terms(spark, tables, 2)
+    words = _widest_corpus_terms(spark, tables, 2) if words is None else words
     return se.intersect_hits(_corpus_weights(spark, tables), words[0], words[-1])
 
 
 def search_exported_corpus(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
     """From files to answer through the text format: index, export, and search the written lines alone."""
-    words = words or _widest_corpus_terms(spark, tables, SEARCH_WORDS)
+    words = _widest_corpus_terms(spark, tables, SEARCH_WORDS) if words is None else words
     run = new_run_dir(spark, "exported-corpus")
     jobs.export_index_text(_stored_index(spark, tables), f"{run}/lines", f"{run}/left_out", skip_unwritable=True)
     return jobs.search_index_lines(read_index_text(spark, f"{run}/lines"), words, f"{run}/results", f"{run}/sorted")
@@ -230,7 +252,7 @@ def index_lines_to_cells(spark: SparkSession, tables: str, written_at: str = WRI
 
 def filter_index_terms(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
     parsed = parse_index_lines(spark, tables)
-    words = words or _widest_terms(il.valid_lines(parsed).select("term"), FILTER_WORDS)
+    words = _widest_terms(il.valid_lines(parsed).select("term"), FILTER_WORDS) if words is None else words
     return il.filter_lines(parsed, words)
 
 
@@ -241,7 +263,7 @@ def weigh_index_postings(spark: SparkSession, tables: str) -> DataFrame:
 def search_index_lines(
     spark: SparkSession, tables: str, words: Sequence[str] | None = None, limit: int | None = None
 ) -> DataFrame:
-    words = words or _widest_terms(_chosen_index_postings(spark, tables), SEARCH_WORDS)
+    words = _widest_terms(_chosen_index_postings(spark, tables), SEARCH_WORDS) if words is None else words
     run = new_run_dir(spark, "search-lines")
     lines = src.read_index_lines(spark, tables)
     return jobs.search_index_lines(lines, words, f"{run}/results", f"{run}/sorted", limit)
@@ -301,7 +323,8 @@ def store_postings(spark: SparkSession, tables: str) -> DataFrame:
 
 def lookup_store_terms(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
     cells = src.read_term_cells(spark, tables)
-    return st.lookup_terms(cells, words or _widest_terms(cells.where(F.col("family") == st.TF_FAMILY), FILTER_WORDS))
+    words = _widest_terms(cells.where(F.col("family") == st.TF_FAMILY), FILTER_WORDS) if words is None else words
+    return st.lookup_terms(cells, words)
 
 
 def store_compaction(spark: SparkSession, tables: str) -> DataFrame:
@@ -331,12 +354,12 @@ def _widest_store_terms(spark: SparkSession, tables: str, n: int) -> list[str]:
 
 
 def search_term_store(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
-    words = words or _widest_store_terms(spark, tables, SEARCH_WORDS)
+    words = _widest_store_terms(spark, tables, SEARCH_WORDS) if words is None else words
     return se.search(_store_weights(spark, tables, words), words)
 
 
 def intersect_store_hits(spark: SparkSession, tables: str, words: Sequence[str] | None = None) -> DataFrame:
-    words = words or _widest_store_terms(spark, tables, 2)
+    words = _widest_store_terms(spark, tables, 2) if words is None else words
     return se.intersect_hits(_store_weights(spark, tables, words), words[0], words[-1])
 
 
@@ -368,6 +391,14 @@ def unknown_request_terms(spark: SparkSession, tables: str) -> DataFrame:
     return se.unknown_words(_searchable_store(spark, tables), src.read_search_requests(spark, tables))
 
 
+def suggest_request_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The closest stored term for every requested word that the store cannot match."""
+    store, requests = _searchable_store(spark, tables), src.read_search_requests(spark, tables)
+    unknown = se.unknown_words(store, requests).where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("requests"))
+    terms = store.where(F.col("weight").isNotNull()).groupBy("term").agg(F.max("df").alias("df"))
+    return unknown.join(su.suggest_words(unknown.select("word"), terms), "word").select("word", "requests", "suggestion", "distance")
+
+
 def popular_request_terms(spark: SparkSession, tables: str) -> DataFrame:
     return se.popular_words(_searchable_store(spark, tables), src.read_search_requests(spark, tables))
 

@@ -56,12 +56,22 @@ SEARCH_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+FILE_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "corpus_files": CORPUS_FILES_SCHEMA,
     "index_lines": INDEX_LINES_SCHEMA,
     "score_lines": SCORE_LINES_SCHEMA,
     "term_cells": TERM_CELLS_SCHEMA,
     "search_requests": SEARCH_REQUESTS_SCHEMA,
+    "file_changes": FILE_CHANGES_SCHEMA,
 }
 
 
@@ -124,3 +134,8 @@ def read_term_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log of keyword searches."""
     return read_table(spark, tables_dir, "search_requests")
+
+
+def read_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of changes to the text files; ``text`` is the whole content after a change, null when deleted."""
+    return read_table(spark, tables_dir, "file_changes", spread_out=True)
