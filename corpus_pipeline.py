@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexis.llm.decontamination import find_contamination
+from lexis.llm.listed import drop_listed, split_listed
 from lexis.llm.near_duplicates import group_near_duplicates
 from lexis.llm.packing import pack_documents
 from lexis.llm.personal_data import find_spans, mask_spans
@@ -37,19 +38,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    groups = group_near_duplicates(docs.select(row_key().alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
-    rows = docs.select(row_key().alias("row_key"), "doc_id")
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
-    kept = groups.distinct().join(rows, "row_key").groupBy("component_id").agg(smallest["row_key"].alias("kept_key"))
-    key_name = "row_key" + "_" * max(map(len, docs.columns))
-    keyed = docs.withColumn(key_name, row_key())
-    return keyed.join(kept, F.col(key_name) == F.col("kept_key"), "left_semi").dropDuplicates([key_name]).select(docs.columns)
+    groups = group_near_duplicates(docs.select(row_key().alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    rows = docs.select(row_key().alias("key"), "doc_id").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    members = stage(groups.distinct().join(rows, "key"), "members")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
+    kept = members.groupBy("component_id").agg(smallest["key"].alias("kept"))
+    # Most rows are alone in their group and stay where they are.
+    judged = members.join(kept, "component_id").where("copies > 1 or key <> kept").select("key", (F.col("key") == F.col("kept")).alias("stays"))
+    judged = stage(judged, "judged")
+    others, doubtful = split_listed(docs, row_key(), judged.select("key"))
+    return others.union(doubtful.join(judged.where("not stays"), "key", "left_anti").dropDuplicates(["key"]).select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     found = find_contamination(docs.select(row_key().alias("doc_id"), "text"), _table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("found_key")).distinct(), row_key() == F.col("found_key"), "left_anti")
+    return drop_listed(docs, row_key(), found.select("doc_id"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
