@@ -11,7 +11,7 @@ exactly: nothing is lower-cased, trimmed or split.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -143,38 +143,96 @@ def batch_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:
     whole posting list of a common word, and no join gathers a request's
     candidates in one task.
     """
-    words = request_words(requests)
     usable = weighted.where(F.col("weight").isNotNull()).select("term", "doc", "weight")
-    asked = usable.join(words.select("term").distinct(), "term", "left_semi")
+    alone, several = matched_postings(usable, request_words(requests))
+    scored = several.groupBy("query_id", "doc", "_n").agg(ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched"))
+    return alone.select("query_id", "doc", F.col("weight").alias("score")).unionByName(
+        scored.where(F.col("matched") == F.col("_n")).select("query_id", "doc", "score")
+    )
+
+
+def matched_postings(
+    postings: DataFrame, words: DataFrame, applies: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The postings of every request's words in the docs that hold its rarest word.
+
+    ``words`` has one row per request and distinct word (``query_id, term``) and
+    ``postings`` has ``term, doc``; further columns of both are carried along.
+    ``applies`` is a condition on these columns that a posting must meet to
+    count for a word, such as a time span. The result is one table for requests of
+    a single word and one for the others, both with ``_n``, the request's number
+    of words: a doc with ``_n`` rows holds them all.
+    """
+    spark = postings.sparkSession
+    about_word = [c for c in words.columns if c not in ("query_id", "term")]
+    values = [c for c in postings.columns if c not in ("term", "doc")]
+    applies = F.lit(True) if applies is None else applies
+    asked = postings.join(words.select("term").distinct(), "term", "left_semi")
 
     sizes = asked.groupBy("term").agg(F.count(F.lit(1)).alias("_size"))
     per_query = words.join(sizes, "term", "left").groupBy("query_id").agg(
-        F.collect_list("term").alias("_words"),
+        F.collect_list(F.struct("term", *about_word)).alias("_words"),
         F.count(F.lit(1)).alias("_n"),
         F.count("_size").alias("_known"),
-        F.min(F.struct("_size", "term")).alias("_rarest"),
+        F.min(F.struct("_size", "term", *about_word)).alias("_rarest"),
     )
     # A word without postings means the request has no hits; the rarest word leads.
-    leads = per_query.where(F.col("_n") == F.col("_known")).select(
-        "query_id", "_words", "_n", F.col("_rarest.term").alias("term"), F.col("_rarest._size").alias("_size")
-    )
+    leads = per_query.where(F.col("_n") == F.col("_known")).select("query_id", "_words", "_n", "_rarest.*")
     # A lead word gives a candidate for each of its postings and each request that it leads.
     led = leads.groupBy("term").agg((F.count(F.lit(1)) * F.max("_size")).alias("_candidates"))
     # Written once, so that the branches below don't count the postings again.
-    path = new_run_dir(weighted.sparkSession, "lead-words")
-    leads.join(led, "term").write.parquet(path)
-    leads = weighted.sparkSession.read.parquet(path)
-    candidates = join_per_key(asked, leads, "term", size="_candidates", spread_by="doc")
+    path = new_run_dir(spark, "lead-words")
+    leads.drop("_size").join(led, "term").write.parquet(path)
+    leads = spark.read.parquet(path)
+    candidates = join_per_key(asked, leads, "term", size="_candidates", spread_by="doc").where(applies)
 
-    alone = candidates.where(F.col("_n") == 1).select("query_id", "doc", F.col("weight").alias("score"))
+    found = ["query_id", "doc", "_n", "term", *about_word, *values]
     several = candidates.where(F.col("_n") > 1)
-    others = F.array_remove("_words", F.col("term"))
-    probes = several.select("query_id", "doc", "_n", F.explode(others).alias("term"))
-    matched = several.select("query_id", "doc", "_n", "term", "weight").unionByName(
-        probes.join(asked, ["term", "doc"]).select("query_id", "doc", "_n", "term", "weight")
+    others = F.filter("_words", lambda word: word["term"] != F.col("term"))
+    probes = several.select("query_id", "doc", "_n", F.inline(others))
+    rest = probes.join(asked, ["term", "doc"]).where(applies)
+    return candidates.where(F.col("_n") == 1).select(found), several.select(found).unionByName(rest.select(found))
+
+
+def hits_by_version(weights: DataFrame, requests: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """Unranked hits in several versions of an index at once: ``query_id, doc`` and a score per version.
+
+    ``weights`` has ``term, doc`` and one weight column for each of ``versions``,
+    null where that version lacks the posting. A doc's score is null in the
+    versions where it lacks a word. Candidates are looked for once.
+    """
+    alone, several = matched_postings(weights, request_words(requests))
+    items = F.array_sort(F.collect_list(F.struct("term", *versions)))
+    held = several.groupBy("query_id", "doc", "_n").agg(items.alias("_items"), F.count(F.lit(1)).alias("_held"))
+
+    def score(version):
+        return F.aggregate("_items", F.lit(0.0), lambda total, item: total + item[version]).alias(version)
+
+    scored = held.where(F.col("_held") == F.col("_n")).select("query_id", "doc", *[score(v) for v in versions])
+    hits = alone.select("query_id", "doc", *versions).unionByName(scored)
+    return hits.where(F.coalesce(*versions).isNotNull())
+
+
+def reload_impact(weights: DataFrame, requests: DataFrame) -> DataFrame:
+    """How a load would change each request's answer; ``weights`` come from ``store.reload_weights``.
+
+    One row per distinct request: ``query_id``, the number of hits now, after a
+    merge and after a replace, the hits that a replace loses, and the best doc
+    of each version (null without hits).
+    """
+    versions = ("now", "merge", "replace")
+    hits = hits_by_version(weights, requests, versions)
+    counts = [F.count(v).alias(f"hits_{v}") for v in versions]
+    lost = F.count(F.when(F.col("now").isNotNull() & F.col("replace").isNull(), 1)).alias("lost_replace")
+    best = [
+        F.min(F.when(F.col(v).isNotNull(), F.struct((-F.col(v)).alias("below"), "doc")))["doc"].alias(f"top_{v}")
+        for v in versions
+    ]
+    per_query = hits.groupBy("query_id").agg(*counts, lost, *best)
+    numbers = [f"hits_{v}" for v in versions] + ["lost_replace"]
+    return distinct_requests(requests).select("query_id").join(per_query, "query_id", "left").select(
+        "query_id", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers], *[f"top_{v}" for v in versions]
     )
-    scored = matched.groupBy("query_id", "doc", "_n").agg(ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched"))
-    return alone.unionByName(scored.where(F.col("matched") == F.col("_n")).select("query_id", "doc", "score"))
 
 
 def ranked_lists(hits: DataFrame, requests: DataFrame, no_hits: str = NO_HITS_TEXT) -> DataFrame:

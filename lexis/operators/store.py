@@ -7,9 +7,9 @@ keeping the newest version of each cell and decoding tf and df cells into
 postings. Reloads either merge a batch into the store (new cells overwrite,
 untouched ones survive) or replace whole terms.
 
-Every aggregate here is keyed by (term, family, qualifier) or (term, doc), so
-the hot term is spread over many tasks; the joins on ``term`` (postings with
-their df) rely on adaptive skew-join splitting for very common terms.
+Every aggregate here is keyed by (term, family, qualifier) or (term, doc), and
+joins on ``term`` alone spread a term's postings over several tasks when it has
+very many, so a hot term never meets in one task.
 """
 
 from __future__ import annotations
@@ -238,13 +238,20 @@ def store_loads(cells: DataFrame) -> DataFrame:
     )
 
 
+def with_batch_df(old: DataFrame, batch_terms: DataFrame) -> DataFrame:
+    """Old postings plus ``batch_df``: the df that a batch gives their term, null without a line for it."""
+    sizes = old.groupBy("term").agg(F.count(F.lit(1)).alias("_postings"))
+    per_term = batch_terms.select("term", F.col("df").alias("batch_df")).join(sizes, "term")
+    return join_per_key(old, per_term, "term", size="_postings", spread_by="doc", how="left").drop("_postings")
+
+
 def upsert(
     old: DataFrame, batch_postings: DataFrame, batch_terms: DataFrame, mode: str = "merge"
 ) -> DataFrame:
     """Load a batch of postings into a store of postings: ``term, doc, tf, df``.
 
     ``batch_terms`` (``term, df``) lists every term the batch carries a line
-    for, even one without postings.
+    for, even one without postings; ``batch_postings`` carry their line's df.
 
     - ``merge``: a batch posting overwrites the old (term, doc); old postings the
       batch does not mention survive; every batch term takes the batch df.
@@ -255,32 +262,54 @@ def upsert(
     """
     if mode not in ("merge", "replace"):
         raise ValueError("mode must be 'merge' or 'replace'")
-    batch_terms = batch_terms.select("term", F.col("df").alias("_batch_df"))
+    old = with_batch_df(old, batch_terms)
     if mode == "replace":
-        kept = old.join(batch_terms.select("term"), "term", "left_anti")
+        kept = old.where(F.col("batch_df").isNull()).select("term", "doc", "tf", "df")
         return kept.unionByName(batch_postings.select("term", "doc", "tf", "df"))
-    o = old.select("term", "doc", F.col("tf").alias("_old_tf"), F.col("df").alias("_old_df"))
-    b = batch_postings.select("term", "doc", F.col("tf").alias("_new_tf"))
-    merged = o.join(b, ["term", "doc"], "full_outer")
-    # A term's df is one value; attach the batch df by term (one row per term).
-    with_df = merged.join(batch_terms, "term", "left")
-    return with_df.select(
+    o = old.select("term", "doc", F.col("tf").alias("_old_tf"), F.coalesce("batch_df", "df").alias("_old_df"))
+    b = batch_postings.select("term", "doc", F.col("tf").alias("_new_tf"), F.col("df").alias("_new_df"))
+    return o.join(b, ["term", "doc"], "full_outer").select(
+        "term", "doc", F.coalesce("_new_tf", "_old_tf").alias("tf"), F.coalesce("_new_df", "_old_df").alias("df")
+    )
+
+
+def reload_weights(old: DataFrame, batch_postings: DataFrame, batch_terms: DataFrame) -> DataFrame:
+    """Weights before a load and after either kind of load: ``term, doc, now, merge, replace``.
+
+    One row per posting that a search can score in at least one of the three
+    stores; a weight is null where that store lacks the posting or a positive df.
+    """
+    o = with_batch_df(old, batch_terms).select(
+        "term", "doc", F.col("tf").alias("_old_tf"), F.col("df").alias("_old_df"), "batch_df"
+    )
+    b = batch_postings.select("term", "doc", F.col("tf").alias("_new_tf"), F.col("df").alias("_new_df"))
+    both = o.join(b, ["term", "doc"], "full_outer")
+
+    def weight(tf, df):
+        return F.when(df > 0, F.try_divide(tf, df))
+
+    now = weight(F.col("_old_tf"), F.col("_old_df"))
+    new = weight(F.col("_new_tf"), F.col("_new_df"))
+    survives = F.col("_new_tf").isNull()
+    weights = both.select(
         "term",
         "doc",
-        F.coalesce("_new_tf", "_old_tf").alias("tf"),
-        F.when(F.col("_batch_df").isNotNull(), F.col("_batch_df")).otherwise(F.col("_old_df")).alias("df"),
+        now.alias("now"),
+        F.when(survives, weight(F.col("_old_tf"), F.coalesce("batch_df", "_old_df"))).otherwise(new).alias("merge"),
+        F.when(survives & F.col("batch_df").isNull(), now).otherwise(new).alias("replace"),
     )
+    return weights.where(F.coalesce("now", "merge", "replace").isNotNull())
 
 
 def reload_preview(old: DataFrame, batch_postings: DataFrame, batch_terms: DataFrame) -> DataFrame:
     """Per batch term, what a load would do: ``added, changed, unchanged, kept``,
     plus ``old_df`` and ``new_df``.
 
-    Old postings of terms outside the batch are dropped by a semi join first;
-    the counts come from one aggregate per term.
+    Old postings of terms outside the batch are dropped first; the counts
+    come from one aggregate per term.
     """
     terms = batch_terms.select("term", F.col("df").alias("new_df"))
-    old_in_batch = old.join(terms.select("term"), "term", "left_semi")
+    old_in_batch = with_batch_df(old, batch_terms).where(F.col("batch_df").isNotNull())
     o = old_in_batch.select("term", "doc", F.col("tf").alias("_old_tf"), F.col("df").alias("_old_df"))
     b = batch_postings.select("term", "doc", F.col("tf").alias("_new_tf"))
     both = o.join(b, ["term", "doc"], "full_outer")

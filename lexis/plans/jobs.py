@@ -20,6 +20,7 @@ from lexis.operators import indexing as ix
 from lexis.operators import score_lines as sl
 from lexis.operators import search as se
 from lexis.operators import store as st
+from lexis.session import new_run_dir
 from lexis.sinks.tables import write_clustered
 from lexis.sinks.textio import write_lines, write_ranking_text, write_scores_text
 
@@ -165,6 +166,13 @@ def export_store_text(current: DataFrame, out_path: str, report_path: str) -> Da
     return read_back_lines(_spark(current), out_path)
 
 
+def _parsed_once(lines: DataFrame) -> DataFrame:
+    """Parsed index lines written to a table, since a load reads them several times."""
+    path = new_run_dir(_spark(lines), "parsed-lines")
+    il.parse_index_lines(lines).write.parquet(path)
+    return _spark(lines).read.parquet(path)
+
+
 def quarantine_lines(lines: DataFrame, parsed: DataFrame, quarantine_path: str, skip_rejects: bool) -> int:
     """Write rejected lines (``line_id, line, reject_reason``) and enforce the policy.
 
@@ -187,7 +195,7 @@ def load_term_store(
     largest line_id counts, and within it the last posting of each doc. The
     store is written clustered by (term, doc); a rerun gives the same table.
     """
-    parsed = il.parse_index_lines(lines)
+    parsed = _parsed_once(lines)
     quarantine_lines(lines, parsed, quarantine_path, skip_rejects)
     write_clustered(il.chosen_postings(il.latest_lines(parsed)), store_path)
     return _spark(lines).read.parquet(store_path)
@@ -206,7 +214,7 @@ def reload_term_store(
     ``mode`` is ``merge`` or ``replace`` (see ``store.upsert``). ``out_path``
     must differ from the location ``old_postings`` is read from.
     """
-    parsed = il.parse_index_lines(lines)
+    parsed = _parsed_once(lines)
     quarantine_lines(lines, parsed, quarantine_path, skip_rejects)
     latest = il.latest_lines(parsed)
     merged = st.upsert(old_postings, il.chosen_postings(latest), il.chosen_terms(latest), mode)
@@ -214,6 +222,22 @@ def reload_term_store(
     return _spark(lines).read.parquet(out_path)
 
 
+def preview_reload_answers(
+    old_postings: DataFrame, lines: DataFrame, requests: DataFrame, weights_path: str, quarantine_path: str
+) -> DataFrame:
+    """Show how loading raw index lines would change the answer to every request.
+
+    The store stays as it is. One row per request (see ``search.reload_impact``);
+    the weights before and after the load are written to ``weights_path`` once.
+    """
+    parsed = _parsed_once(lines)
+    quarantine_lines(lines, parsed, quarantine_path, skip_rejects=True)
+    latest = il.latest_lines(parsed)
+    weights = st.reload_weights(old_postings, il.chosen_postings(latest), il.chosen_terms(latest))
+    weights.write.mode("overwrite").parquet(weights_path)
+    return se.reload_impact(_spark(lines).read.parquet(weights_path), requests)
+
+
 def search_index_lines(
     lines: DataFrame, words: Iterable[str], results_path: str, ranking_path: str, limit: int | None = None
 ) -> DataFrame:

@@ -295,6 +295,29 @@ INTERSECT_STORE_HITS_SQL = f"WITH {_STORE}, {_intersect('store_weighted')}"
 ANSWER_SEARCH_REQUESTS_SQL = f"""WITH {_STORE}, {_REQUESTS}, {_batch_hits('searchable')}
 SELECT query_id, doc, score, rank FROM ranked_hits"""
 STREAM_ANSWER_SEARCH_REQUESTS_SQL = ANSWER_SEARCH_REQUESTS_SQL
+ANSWER_REQUESTS_AS_OF_SQL = f"""WITH asked AS (
+  SELECT query_id, any_value(asked_at) AS asked_at, any_value(terms) AS terms FROM search_requests GROUP BY query_id
+),
+words AS (SELECT DISTINCT query_id, asked_at, unnest(terms) AS term FROM asked),
+then_current AS (
+  SELECT w.query_id, w.term, c.family, c.qualifier, arg_max(c.value, c.written_at) AS value
+  FROM words w JOIN term_cells c ON c.term = w.term AND c.written_at <= w.asked_at
+  GROUP BY w.query_id, w.term, c.family, c.qualifier
+),
+dfs AS (
+  SELECT query_id, term, TRY_CAST(value AS DOUBLE) AS df FROM then_current
+  WHERE family = 'df' AND qualifier = 'value' AND regexp_full_match(value, {_NUM}) AND TRY_CAST(value AS DOUBLE) > 0
+),
+scored AS (
+  SELECT t.query_id, t.qualifier AS doc, count(*) AS matched,
+         list_reduce(list(TRY_CAST(t.value AS DOUBLE) / d.df ORDER BY t.term), lambda a, b: a + b) AS score
+  FROM then_current t JOIN dfs d ON t.query_id = d.query_id AND t.term = d.term
+  WHERE t.family = 'tf' AND regexp_full_match(t.value, {_NUM})
+  GROUP BY t.query_id, t.qualifier
+)
+SELECT s.query_id, s.doc, s.score,
+       CAST(row_number() OVER (PARTITION BY s.query_id ORDER BY s.score DESC, s.doc) AS INTEGER) AS rank
+FROM scored s JOIN asked a ON s.query_id = a.query_id WHERE s.matched = len(list_distinct(a.terms))"""
 RANKED_LIST_PER_REQUEST_SQL = f"""WITH {_STORE}, {_REQUESTS}, {_batch_hits('searchable')}
 SELECT r.query_id, coalesce(l.ranking, 'Nothing relative found') AS ranking
 FROM requests r LEFT JOIN (
@@ -388,6 +411,37 @@ SELECT t.term, coalesce(c.added, 0) AS added, coalesce(c.changed, 0) AS changed,
        coalesce(c.unchanged, 0) AS unchanged, coalesce(c.kept, 0) AS kept, c.old_df, t.df AS new_df
 FROM batch_terms t LEFT JOIN counts c ON t.term = c.term"""
 
+
+def _answers(version: str, tf_df_rows: str) -> str:
+    """The hits of every request over the rows of one store, with ranks, as ``<version>_hits``."""
+    return f"""
+{version}_rows AS ({tf_df_rows}),
+{version}_scored AS (
+  SELECT w.query_id, p.doc, count(*) AS matched,
+         list_reduce(list(p.tf / p.df ORDER BY p.term), lambda a, b: a + b) AS score
+  FROM request_words w JOIN {version}_rows p ON p.term = w.term WHERE p.df > 0 GROUP BY w.query_id, p.doc
+),
+{version}_hits AS (
+  SELECT s.query_id, s.doc, row_number() OVER (PARTITION BY s.query_id ORDER BY s.score DESC, s.doc) AS rank
+  FROM {version}_scored s JOIN word_counts c ON s.query_id = c.query_id WHERE s.matched = c.words
+),
+{version}_counts AS (
+  SELECT query_id, count(*) AS hits, max(doc) FILTER (WHERE rank = 1) AS top FROM {version}_hits GROUP BY query_id
+)"""
+
+
+RELOAD_SEARCH_IMPACT_SQL = f"""WITH {_REQUESTS}, {", ".join([
+    _answers("now", STORE_POSTINGS_SQL), _answers("merge", RELOAD_STORE_MERGE_SQL),
+    _answers("replace", RELOAD_STORE_REPLACE_SQL)])},
+lost AS (
+  SELECT query_id, count(*) AS lost FROM now_hits n
+  WHERE NOT EXISTS (SELECT 1 FROM replace_hits r WHERE r.query_id = n.query_id AND r.doc = n.doc) GROUP BY query_id
+)
+SELECT q.query_id, coalesce(n.hits, 0) AS hits_now, coalesce(m.hits, 0) AS hits_merge, coalesce(r.hits, 0) AS hits_replace,
+       coalesce(l.lost, 0) AS lost_replace, n.top AS top_now, m.top AS top_merge, r.top AS top_replace
+FROM requests q LEFT JOIN now_counts n ON n.query_id = q.query_id LEFT JOIN merge_counts m ON m.query_id = q.query_id
+LEFT JOIN replace_counts r ON r.query_id = q.query_id LEFT JOIN lost l ON l.query_id = q.query_id"""
+
 DAILY_REQUEST_WORDS_SQL = """
 WITH requests AS (SELECT query_id, any_value(terms) AS terms, any_value(asked_at) AS asked_at
                   FROM search_requests GROUP BY query_id),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexis.operators import changes as ch
+from lexis.operators import history as hi
 from lexis.operators import index_lines as il
 from lexis.operators import indexing as ix
 from lexis.operators import score_lines as sl
@@ -369,6 +370,11 @@ def answer_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def answer_requests_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Every logged request answered over the store as it stood when the request was asked."""
+    return hi.search_as_of(src.read_term_cells(spark, tables), src.read_search_requests(spark, tables))
+
+
 def top_hits_per_request(spark: SparkSession, tables: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` best hits of every logged request."""
     requests = src.read_search_requests(spark, tables)
@@ -420,7 +426,7 @@ def export_store_index_text(spark: SparkSession, tables: str) -> DataFrame:
 def _reload(spark: SparkSession, tables: str, mode: str) -> DataFrame:
     run = new_run_dir(spark, f"reload-{mode}")
     return jobs.reload_term_store(
-        _store(spark, tables), src.read_index_lines(spark, tables), f"{run}/store", f"{run}/quarantine", mode
+        _stored_store(spark, tables), src.read_index_lines(spark, tables), f"{run}/store", f"{run}/quarantine", mode
     )
 
 
@@ -434,7 +440,16 @@ def reload_store_replace(spark: SparkSession, tables: str) -> DataFrame:
 
 def reload_preview(spark: SparkSession, tables: str) -> DataFrame:
     latest = il.latest_lines(il.parse_index_lines(src.read_index_lines(spark, tables)))
-    return st.reload_preview(_store(spark, tables), il.chosen_postings(latest), il.chosen_terms(latest))
+    return st.reload_preview(_stored_store(spark, tables), il.chosen_postings(latest), il.chosen_terms(latest))
+
+
+def reload_search_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """How loading the exported text index would change the answer to every logged request."""
+    run = new_run_dir(spark, "reload-impact")
+    requests = src.read_search_requests(spark, tables)
+    return jobs.preview_reload_answers(
+        _stored_store(spark, tables), src.read_index_lines(spark, tables), requests, f"{run}/weights", f"{run}/quarantine"
+    )
 
 
 # ----------------------------------------------------------------- streams
