@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexis.operators.skew import join_per_key
+from lexis.operators.skew import HOT_ROWS, join_per_key
 from lexis.session import new_run_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -55,15 +55,35 @@ def rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataF
 
 
 def rank_within(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank"
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank", large: int = HOT_ROWS
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` within its group.
 
-    Rows are numbered over the whole table ordered by group then ``order``, so
-    a group with a third of all rows is still spread over many tasks; a row's
-    rank is its number minus its group's first number. The per-group first
-    numbers come from a partial aggregate (one row per group), joined so that a
-    large group stays spread.
+    The rows are written once. Groups of up to ``large`` rows are ranked by a
+    window, each in one task. The rows of larger groups are numbered over the
+    whole table instead, so that a group with a third of all rows is spread
+    over many tasks. Both ways give the same ranks.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "rank-groups")
+    df.write.parquet(path)
+    staged = spark.read.parquet(path)
+    in_group = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("int")
+    # At most the number of rows / ``large`` groups.
+    sizes = staged.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > large)
+    if sizes.isEmpty():
+        return staged.withColumn(name, in_group)
+    big = F.broadcast(sizes.select(*groups))
+    small = staged.join(big, groups, "left_anti").select(df.columns).withColumn(name, in_group)
+    return small.unionByName(_rank_large_groups(staged.join(big, groups, "left_semi").select(df.columns), groups, order, name))
+
+
+def _rank_large_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Rank within groups that are too large for one task.
+
+    Rows are numbered over the whole table ordered by group then ``order``; a
+    row's rank is its number minus its group's first number. The first numbers
+    (one row per group) are joined so that a large group stays spread.
     """
     numbered = _number_globally(df, [F.col(g).asc() for g in groups] + list(order))
     first = numbered.groupBy(*groups).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
