@@ -24,6 +24,7 @@ from lexis.llm.words import hash_windows, hash_words, in_parts, mix
 
 WINDOW = 13
 PAIR_ROUNDS = 3
+HOT_ROWS = 50_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 DOCUMENT = ["doc_id", "tag"]
 
@@ -131,6 +132,22 @@ def single_windows(documents: DataFrame, runs: DataFrame) -> DataFrame:
     return documents.join(_by_document(runs), DOCUMENT).select("doc_id", "tag", "text", "runs").mapInArrow(single, schema)
 
 
+def with_earliest(single: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Windows that several documents share, with ``earliest``, the smallest id of those.
+
+    Windows with more than ``hot_rows`` rows, at most the number of rows /
+    ``hot_rows`` of them, are broadcast, so that their rows stay where they are
+    instead of meeting in one task.
+    """
+    shared = single.groupBy("window").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count(F.lit(1)).alias("rows")
+    ).where("earliest < latest")
+    hot = F.broadcast(shared.where(F.col("rows") > hot_rows).select("window", "earliest"))
+    common = single.join(hot, "window")
+    others = single.join(hot, "window", "left_anti").join(shared.where(F.col("rows") <= hot_rows), "window")
+    return common.unionByName(others.select(common.columns))
+
+
 def earlier_windows(documents: DataFrame) -> DataFrame:
     """Runs of windows that also start in a document with a smaller id: doc_id, tag, start, n."""
     runs = window_runs(documents)
@@ -141,8 +158,7 @@ def earlier_windows(documents: DataFrame) -> DataFrame:
     found = stage(found.select(*DOCUMENT, "start", "n", "same"), "shared-runs")
     single = single_windows(documents, found.where("not same"))
     single = stage(single, "windows")
-    first = single.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    repeated = single.join(first, "window").where("doc_id > earliest").select(*DOCUMENT, "start", F.lit(1).alias("n"))
+    repeated = with_earliest(single).where("doc_id > earliest").select(*DOCUMENT, "start", F.lit(1).alias("n"))
     return found.where("same").select(*DOCUMENT, "start", "n").union(repeated)
 
 

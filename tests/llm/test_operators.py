@@ -119,6 +119,16 @@ def test_repeated_passages(docs, no_docs):
     assert repeated_passages.remove_repeated(no_docs).count() == 0
 
 
+def test_common_windows_keep_their_earliest_document(spark):
+    rows = [(1, doc, 0, 0) for doc in range(5, 25)] + [(2, 3, 0, 0), (2, 4, 0, 1), (3, 9, 0, 2), (3, 9, 0, 7)]
+    single = spark.createDataFrame(rows, "window long, doc_id long, tag long, start int")
+    found = {}
+    for hot_rows in (1, 10, 1000):
+        result = repeated_passages.with_earliest(single, hot_rows).select("window", "doc_id", "start", "earliest")
+        found[hot_rows] = sorted(map(tuple, result.collect()))
+    assert found[1] == found[10] == found[1000] == sorted((w, d, s, {1: 5, 2: 3}[w]) for w, d, _, s in rows if w < 3)
+
+
 def test_near_duplicates(docs, no_docs):
     found = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates.group_near_duplicates(docs).collect()}
     alone = {(i, i, True) for i in (4, 5, 6, 7, 8, 9, None)}
