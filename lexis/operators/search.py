@@ -235,6 +235,46 @@ def reload_impact(weights: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def closest_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:
+    """For every request with words but without hits, the docs that hold as many of its words as possible.
+
+    One row per such request: ``query_id, words, matched, hits, doc, score``.
+    ``matched`` of its ``words`` distinct words are the most that any doc holds,
+    ``hits`` docs hold that many, and ``doc`` is the best of them by score, then
+    name (null when no doc holds any word). Nulls in a list are no words.
+    Requests for the same words are answered once, and only per-doc and
+    per-request totals are grouped, so no request gathers its docs in one task.
+    """
+    requests = distinct_requests(requests).withColumn("terms", F.filter("terms", lambda word: word.isNotNull()))
+    answered = batch_hits(weighted, requests).select("query_id").distinct()
+    failed = requests.where(F.size("terms") > 0).join(answered, "query_id", "left_anti")
+    path = new_run_dir(weighted.sparkSession, "failed-requests")
+    failed.select("query_id", F.array_sort(F.array_distinct("terms")).alias("_words")).write.parquet(path)
+    failed = weighted.sparkSession.read.parquet(path)
+
+    asked = failed.groupBy("_words").agg(F.min("query_id").alias("_first")).select("_first", F.explode("_words").alias("term"))
+    usable = weighted.where(F.col("weight").isNotNull()).select("term", "doc", "weight")
+    uses = asked.groupBy("term").agg(F.count(F.lit(1)).alias("_uses"))
+    sizes = usable.groupBy("term").agg(F.count(F.lit(1)).alias("_size")).join(uses, "term").select(
+        "term", (F.col("_size") * F.col("_uses")).alias("_matches")
+    )
+    held = join_per_key(usable, asked.join(sizes, "term"), "term", size="_matches", spread_by="doc")
+    per_doc = held.groupBy("_first", "doc").agg(ordered_sum().alias("score"), F.count(F.lit(1)).alias("matched"))
+    best = F.min(F.struct((-F.col("score")).alias("below"), "doc", "score")).alias("best")
+    levels = per_doc.groupBy("_first", "matched").agg(F.count(F.lit(1)).alias("hits"), best)
+    top = levels.groupBy("_first").agg(F.max_by(F.struct("matched", "hits", "best.doc", "best.score"), "matched").alias("top"))
+
+    firsts = failed.groupBy("_words").agg(F.min("query_id").alias("_first")).join(top, "_first", "left")
+    return failed.join(firsts, "_words").select(
+        "query_id",
+        F.size("_words").cast("long").alias("words"),
+        F.coalesce("top.matched", F.lit(0)).cast("long").alias("matched"),
+        F.coalesce("top.hits", F.lit(0)).cast("long").alias("hits"),
+        "top.doc",
+        "top.score",
+    )
+
+
 def ranked_lists(hits: DataFrame, requests: DataFrame, no_hits: str = NO_HITS_TEXT) -> DataFrame:
     """``query_id, ranking`` for every distinct request: hit docs joined by ``,``
     in rank order, or ``no_hits`` when it has none."""

@@ -318,6 +318,20 @@ scored AS (
 SELECT s.query_id, s.doc, s.score,
        CAST(row_number() OVER (PARTITION BY s.query_id ORDER BY s.score DESC, s.doc) AS INTEGER) AS rank
 FROM scored s JOIN asked a ON s.query_id = a.query_id WHERE s.matched = len(list_distinct(a.terms))"""
+RESCUE_FAILED_REQUESTS_SQL = f"""WITH {_STORE}, {_REQUESTS}, {_batch_hits('searchable')},
+failed AS (
+  SELECT query_id, words FROM word_counts WHERE words > 0 AND query_id NOT IN (SELECT query_id FROM hits)
+),
+levels AS (
+  SELECT q.*, max(matched) OVER (PARTITION BY query_id) AS most FROM qhits q
+),
+nearest AS (
+  SELECT query_id, doc, score, matched, count(*) OVER (PARTITION BY query_id) AS hits,
+         row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc) AS place
+  FROM levels WHERE matched = most
+)
+SELECT f.query_id, f.words::BIGINT AS words, coalesce(n.matched, 0) AS matched, coalesce(n.hits, 0) AS hits, n.doc, n.score
+FROM failed f LEFT JOIN nearest n ON n.query_id = f.query_id AND n.place = 1"""
 RANKED_LIST_PER_REQUEST_SQL = f"""WITH {_STORE}, {_REQUESTS}, {_batch_hits('searchable')}
 SELECT r.query_id, coalesce(l.ranking, 'Nothing relative found') AS ranking
 FROM requests r LEFT JOIN (

@@ -405,6 +405,11 @@ def suggest_request_words(spark: SparkSession, tables: str) -> DataFrame:
     return unknown.join(su.suggest_words(unknown.select("word"), terms), "word").select("word", "requests", "suggestion", "distance")
 
 
+def rescue_failed_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The closest documents for every logged request that finds nothing in the term store."""
+    return se.closest_hits(_searchable_store(spark, tables), src.read_search_requests(spark, tables))
+
+
 def popular_request_terms(spark: SparkSession, tables: str) -> DataFrame:
     return se.popular_words(_searchable_store(spark, tables), src.read_search_requests(spark, tables))
 

@@ -29,6 +29,19 @@ def test_batch_equals_single_searches_for_any_length(spark):
     assert sorted(map(tuple, best)) == sorted(tuple(r) for r in found if r["rank"] == 1)
 
 
+def test_closest_documents_of_requests_without_hits(spark):
+    postings = [("a", "x", 1.0), ("a", "y", 2.0), ("b", "x", 1.0), ("b", "z", 5.0), ("c", "y", 1.0), ("d", "z", None)]
+    weighted = spark.createDataFrame(postings, "term string, doc string, weight double")
+    asked = {1: ["a", "b"], 2: ["c", "b", "a", "b"], 3: ["a", "b", "c"], 4: ["d"], 5: [], 6: None, 7: [None],
+             8: ["c", "none", None], 9: ["b", "c"], 10: ["a", None]}
+    requests = spark.createDataFrame(list(asked.items()) * 2, "query_id long, terms array<string>")
+    found = sorted(map(tuple, se.closest_hits(weighted, requests).collect()))
+    assert found == [
+        (2, 3, 2, 2, "y", 3.0), (3, 3, 2, 2, "y", 3.0), (4, 1, 0, 0, None, None),
+        (8, 2, 1, 1, "y", 1.0), (9, 2, 1, 3, "z", 5.0),
+    ]
+
+
 def test_search_of_exported_text_equals_search_of_the_index(spark, tables):
     words = runs._widest_corpus_terms(spark, tables, 2)
     exported = {r.doc: r.score for r in runs.search_exported_corpus(spark, tables, words).collect()}
