@@ -5,10 +5,12 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexis.functions.text import terms_of
+from lexis.operators import similar as si
 from lexis.operators import suggest
-from lexis.plans import runs
+from lexis.plans import jobs, runs
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -125,3 +127,18 @@ def test_lower_case_in_any_locale(spark, language):
     finally:
         locale.setDefault(before)
     assert found == text.lower().split()
+
+
+def test_sets_that_share_only_a_rare_term_are_ruled_out_by_their_sketches(spark):
+    def words(start, n):
+        return [f"w{i}" for i in range(start, start + n)]
+
+    texts = {"x": words(0, 200), "near": words(10, 200), "far": ["w0", *words(1000, 199)]}
+    rows = [(word, doc, 1, 1) for doc, held in texts.items() for word in held]
+    sets = {r.doc: r for r in si.term_sets(spark.createDataFrame(rows, "term string, doc string, tf long, df long")).collect()}
+    pairs = spark.createDataFrame(
+        [((200, sets["x"].sketch), (200, sets[other].sketch)) for other in ("near", "far")],
+        "a struct<n: int, sketch: array<long>>, b struct<n: int, sketch: array<long>>",
+    )
+    near = pairs.select(si._sketches_are_near(F.col("a"), F.col("b"))).collect()
+    assert [r[0] for r in near] == [True, False]
