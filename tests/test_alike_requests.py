@@ -28,3 +28,15 @@ def test_hits_of_the_same_words_are_ranked_once(weighted, requests, monkeypatch)
     found = se.search_batch(weighted, requests).collect()
     assert ranked == [20 + 10] and len(found) == 30 * 20 + 10 * 10
     assert {r.query_id for r in found} == set(range(40))
+
+
+def test_requests_between_two_writes_become_alike(spark):
+    def at(minute):
+        return dt.datetime(2011, 5, 1, 1, minute)
+
+    cells = [("a", "df", "value", "1", at(10)), ("a", "tf", "x", "1", at(10)), ("a", "tf", "x", "2", at(30)), ("b", "df", "value", "1", at(20))]
+    store = spark.createDataFrame(cells, "term string, family string, qualifier string, value string, written_at timestamp")
+    asked = [(i, ["a"], at(i)) for i in (9, 10, 15, 25, 30, 59)] + [(1, ["a", "b"], at(15)), (2, ["b", "a"], at(29)), (3, ["a"], None)]
+    requests = spark.createDataFrame(asked, "query_id long, terms array<string>, asked_at timestamp")
+    moved = {r.query_id: r.asked_at for r in at_last_write(cell_history(store), requests).collect()}
+    assert moved == {10: at(10), 15: at(10), 25: at(10), 30: at(30), 59: at(30), 2: at(20)}
