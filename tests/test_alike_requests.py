@@ -40,3 +40,11 @@ def test_requests_between_two_writes_become_alike(spark):
     requests = spark.createDataFrame(asked, "query_id long, terms array<string>, asked_at timestamp")
     moved = {r.query_id: r.asked_at for r in at_last_write(cell_history(store), requests).collect()}
     assert moved == {10: at(10), 15: at(10), 25: at(10), 30: at(30), 59: at(30), 2: at(20)}
+
+
+def test_lists_are_joined_once_for_the_same_words(weighted, requests):
+    asked = se.group_requests(requests)
+    ranked = se.search_batch(weighted, se.questions(asked))
+    lists = {r.query_id: r.ranking for r in se.ranked_lists(ranked, requests, asked=asked).collect()}
+    assert lists == {r.query_id: r.ranking for r in se.ranked_lists(se.search_batch(weighted, requests), requests).collect()}
+    assert ranked.count() == 20 + 10 and len(lists) == 43
