@@ -48,3 +48,12 @@ def test_lists_are_joined_once_for_the_same_words(weighted, requests):
     lists = {r.query_id: r.ranking for r in se.ranked_lists(ranked, requests, asked=asked).collect()}
     assert lists == {r.query_id: r.ranking for r in se.ranked_lists(se.search_batch(weighted, requests), requests).collect()}
     assert ranked.count() == 20 + 10 and len(lists) == 43
+
+
+def test_effects_of_a_reload_are_found_once_for_the_same_words(weighted, requests, monkeypatch):
+    versions = weighted.selectExpr("term", "doc", "weight as now", "weight as merge", "if(doc < 'd10', weight, null) as replace")
+    asked, hits = [], se.hits_by_version
+    monkeypatch.setattr(se, "hits_by_version", lambda weights, each, *args: asked.append(each.count()) or hits(weights, each, *args))
+    found = {r.query_id: (r.hits_now, r.hits_replace, r.lost_replace) for r in se.reload_impact(versions, requests).collect()}
+    assert asked == [2]
+    assert found == {i: (20, 10, 10) if i < 30 else (10, 5, 5) if i < 40 else (0, 0, 0) for i in range(43)}
