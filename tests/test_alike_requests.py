@@ -57,3 +57,11 @@ def test_effects_of_a_reload_are_found_once_for_the_same_words(weighted, request
     found = {r.query_id: (r.hits_now, r.hits_replace, r.lost_replace) for r in se.reload_impact(versions, requests).collect()}
     assert asked == [2]
     assert found == {i: (20, 10, 10) if i < 30 else (10, 5, 5) if i < 40 else (0, 0, 0) for i in range(43)}
+
+
+def test_docs_without_the_other_words_are_left_out_while_they_are_joined(spark):
+    rows = [("rare", f"d{i}") for i in range(200)] + [("common", f"e{i}") for i in range(300)] + [("common", "d7")]
+    postings = spark.createDataFrame(rows, "term string, doc string")
+    words = spark.createDataFrame([(1, "rare"), (1, "common")], "query_id long, term string")
+    alone, several = se.matched_postings(postings, words)
+    assert alone.count() == 0 and sorted((r.term, r.doc) for r in several.collect()) == [("common", "d7"), ("rare", "d7")]
