@@ -65,3 +65,9 @@ def test_docs_without_the_other_words_are_left_out_while_they_are_joined(spark):
     words = spark.createDataFrame([(1, "rare"), (1, "common")], "query_id long, term string")
     alone, several = se.matched_postings(postings, words)
     assert alone.count() == 0 and sorted((r.term, r.doc) for r in several.collect()) == [("common", "d7"), ("rare", "d7")]
+
+
+def test_copies_of_a_hit_follow_each_other(spark, weighted, requests, scratch):
+    se.search_batch(weighted, requests.where("query_id < 30")).coalesce(1).write.parquet(scratch + "/hits")
+    docs = [r.doc for r in spark.read.parquet(scratch + "/hits").collect()]
+    assert len(docs) == 600 and sum(a != b for a, b in zip(docs, docs[1:])) == len(DOCS) - 1
