@@ -71,3 +71,9 @@ def test_copies_of_a_hit_follow_each_other(spark, weighted, requests, scratch):
     se.search_batch(weighted, requests.where("query_id < 30")).coalesce(1).write.parquet(scratch + "/hits")
     docs = [r.doc for r in spark.read.parquet(scratch + "/hits").collect()]
     assert len(docs) == 600 and sum(a != b for a, b in zip(docs, docs[1:])) == len(DOCS) - 1
+
+
+def test_requests_share_a_question_whatever_the_order_of_their_words(requests):
+    asked = {r.query_id: r.question for r in se.group_requests(requests).collect()}
+    assert sorted(asked) == list(range(40)) and len(set(asked.values())) == 2
+    assert len({asked[i] for i in range(30, 40)}) == 1
