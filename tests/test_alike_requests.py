@@ -77,3 +77,10 @@ def test_requests_share_a_question_whatever_the_order_of_their_words(requests):
     asked = {r.query_id: r.question for r in se.group_requests(requests).collect()}
     assert sorted(asked) == list(range(40)) and len(set(asked.values())) == 2
     assert len({asked[i] for i in range(30, 40)}) == 1
+
+
+def test_best_hits_of_the_same_words_are_chosen_once(weighted, requests, monkeypatch):
+    chosen, top = [], se.top_within
+    monkeypatch.setattr(se, "top_within", lambda hits, *args: chosen.append(hits.count()) or top(hits, *args))
+    found = se.search_batch(weighted, requests, limit=2).collect()
+    assert chosen == [20 + 10] and len(found) == 40 * 2
