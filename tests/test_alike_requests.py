@@ -84,3 +84,15 @@ def test_best_hits_of_the_same_words_are_chosen_once(weighted, requests, monkeyp
     monkeypatch.setattr(se, "top_within", lambda hits, *args: chosen.append(hits.count()) or top(hits, *args))
     found = se.search_batch(weighted, requests, limit=2).collect()
     assert chosen == [20 + 10] and len(found) == 40 * 2
+
+
+def test_only_docs_with_two_words_are_looked_for(spark):
+    rows = [("a", f"x{i}", 1.0) for i in range(50)] + [("b", f"y{i}", 2.0) for i in range(30)] + [("c", "y3", 1.0)]
+    weighted = spark.createDataFrame(rows, "term string, doc string, weight double")
+    asked = [(1, ["a", "b"]), (2, ["b", "a"]), (3, ["a", "b", "c"]), (4, ["a", "none"])]
+    found = se.closest_hits(weighted, spark.createDataFrame(asked, "query_id long, terms array<string>")).collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 2, 1, 80, "y0", 2.0), (2, 2, 1, 80, "y0", 2.0), (3, 3, 2, 1, "y3", 3.0), (4, 2, 1, 50, "x0", 1.0),
+    ]
+    known = spark.createDataFrame([(1, [(30, "b"), (50, "a")])], "query_id long, _known array<struct<_size: long, term: string>>")
+    assert se._docs_with_most_words(weighted, known).count() == 0
