@@ -391,7 +391,8 @@ def ranked_list_per_request(spark: SparkSession, tables: str) -> DataFrame:
 
 def request_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
     requests = src.read_search_requests(spark, tables)
-    return se.hit_counts(se.batch_hits(_searchable_store(spark, tables), requests), requests)
+    asked = se.group_requests(requests)
+    return se.hit_counts(se.batch_hits(_searchable_store(spark, tables), se.questions(asked)), requests, asked)
 
 
 def unknown_request_terms(spark: SparkSession, tables: str) -> DataFrame:

@@ -96,3 +96,11 @@ def test_only_docs_with_two_words_are_looked_for(spark):
     ]
     known = spark.createDataFrame([(1, [(30, "b"), (50, "a")])], "query_id long, _known array<struct<_size: long, term: string>>")
     assert se._docs_with_most_words(weighted, known).count() == 0
+
+
+def test_hits_are_counted_once_for_the_same_words(weighted, requests):
+    asked = se.group_requests(requests)
+    hits = se.batch_hits(weighted, se.questions(asked))
+    assert hits.count() == 20 + 10
+    counts = {r.query_id: (r.words, r.hits) for r in se.hit_counts(hits, requests, asked).collect()}
+    assert counts == {i: (1, 20) if i < 30 else (2, 10) for i in range(40)} | {40: (0, 0), 41: (0, 0), 42: (2, 0)}
