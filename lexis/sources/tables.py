@@ -75,34 +75,36 @@ SCHEMAS = {
 }
 
 
+ROWS_PER_TASK = 2_000
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster can run at once.
+def spread(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Spread a written table whose splits are too few or hold too many rows for work on their texts.
 
-    A Parquet file with one row group is read by one task, so per-row work on
-    it (tokenising, parsing lines) would run serially. Such a scan is dealt
-    round-robin to ``min_partitions`` partitions (default: the context's
-    parallelism). A scan that already has enough splits is left alone, so
-    large inputs pay no extra shuffle. Filters and column pruning still reach
-    the scan below the exchange.
+    A Parquet file with one row group is read by one task, and what a task
+    counts (the terms of its texts) grows with its rows. Such a table is dealt
+    by a hash of ``key``, a column that hardly repeats, to at least as many
+    tasks as run at once, of about ``rows_per_task`` rows each. Filters and
+    column pruning still reach the scan below the exchange.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
     if df.rdd.getNumPartitions() >= wanted:
         return df
-    return df.repartition(wanted)
+    return df.repartition(wanted, key)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
     """Read one table of a folder with its declared schema when it has one."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_out else df
+    return spread(df, spread_by) if spread_by else df
 
 
 def read_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +112,7 @@ def read_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Tokenising is the heaviest per-row work, so a scan with too few splits is spread.
     """
-    return read_table(spark, tables_dir, "corpus_files", spread_out=True)
+    return read_table(spark, tables_dir, "corpus_files", spread_by="path")
 
 
 def read_index_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def read_index_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Parsing posting lists is heavy per-row work, so a scan with too few splits is spread.
     """
-    return read_table(spark, tables_dir, "index_lines", spread_out=True)
+    return read_table(spark, tables_dir, "index_lines", spread_by="line_id")
 
 
 def read_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,4 +140,4 @@ def read_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log of changes to the text files; ``text`` is the whole content after a change, null when deleted."""
-    return read_table(spark, tables_dir, "file_changes", spread_out=True)
+    return read_table(spark, tables_dir, "file_changes", spread_by="change_id")

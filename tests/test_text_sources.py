@@ -5,6 +5,7 @@ import os
 from lexis.operators import index_lines as il
 from lexis.operators import indexing as ix
 from lexis.sources import read_corpus_text, read_index_text, read_scores_text
+from lexis.sources.tables import spread
 from lexis.operators import score_lines as sl
 
 
@@ -40,3 +41,11 @@ def test_read_index_and_score_text(spark, scratch):
         handle.write("a.txt\t1.25\nb.txt\t5.0E-4\nc.txt\tNaN\n")
     parsed_scores = {r.doc: r.score for r in sl.parse_score_lines(read_scores_text(spark, scores)).collect()}
     assert parsed_scores == {"a.txt": 1.25, "b.txt": 0.0005, None: None}
+
+
+def test_a_table_with_many_rows_is_dealt_to_more_tasks(spark, scratch):
+    spark.range(1000).coalesce(1).write.parquet(scratch + "/rows")
+    table = spark.read.parquet(scratch + "/rows")
+    dealt = spread(table, "id", rows_per_task=50)
+    assert dealt.rdd.getNumPartitions() == 20 and dealt.count() == 1000
+    assert spread(table, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
