@@ -23,6 +23,7 @@ from lexis.operators import store as st
 from lexis.session import new_run_dir
 from lexis.sinks.tables import write_clustered
 from lexis.sinks.textio import write_lines, write_ranking_text, write_scores_text
+from lexis.sources.tables import spread
 
 
 class RejectedInputError(ValueError):
@@ -42,9 +43,12 @@ def index_corpus(corpus: DataFrame, out_path: str) -> DataFrame:
 def refresh_index(index: DataFrame, latest: DataFrame, out_path: str) -> DataFrame:
     """Write a corpus index brought up to date with changed files (``doc, text``), clustered by (term, doc).
 
-    ``index`` is the written index before the changes; ``out_path`` must be another place.
+    ``index`` is the written index before the changes; ``out_path`` must be another place. The changed texts are
+    written once and dealt evenly, so that no task splits very many of them into terms.
     """
-    write_clustered(ch.refresh_index(index, latest), out_path)
+    path = new_run_dir(_spark(index), "changed-files")
+    latest.write.parquet(path)
+    write_clustered(ch.refresh_index(index, spread(_spark(index).read.parquet(path), "doc")), out_path)
     return _spark(index).read.parquet(out_path)
 
 

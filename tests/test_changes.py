@@ -142,3 +142,13 @@ def test_sets_that_share_only_a_rare_term_are_ruled_out_by_their_sketches(spark)
     )
     near = pairs.select(si._sketches_are_near(F.col("a"), F.col("b"))).collect()
     assert [r[0] for r in near] == [True, False]
+
+
+def test_changed_texts_are_dealt_before_they_are_split(spark, scratch, monkeypatch):
+    index = spark.createDataFrame([("a", "x", 1, 1)], "term string, doc string, tf long, df long")
+    latest = spark.createDataFrame([("x", "b"), ("y", "b c")], "doc string, text string").coalesce(1)
+    seen, refresh = [], jobs.ch.refresh_index
+    monkeypatch.setattr(jobs.ch, "refresh_index", lambda old, new: seen.append(new.rdd.getNumPartitions()) or refresh(old, new))
+    rows = jobs.refresh_index(index, latest, scratch + "/index").collect()
+    assert sorted(map(tuple, rows)) == [("b", "x", 1, 2), ("b", "y", 1, 2), ("c", "y", 1, 1)]
+    assert seen == [spark.sparkContext.defaultParallelism]
