@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexis.functions.lines import POSTING_PATTERN, fields_of, is_number, try_double
@@ -25,6 +25,20 @@ POSTINGS_TYPE = "array<struct<doc:string,tf:double>>"
 POSTINGS_TEXT_TYPE = "array<struct<doc:string,tf:string>>"
 
 
+def _term_and_listing(fields: Column) -> tuple[Column, Column]:
+    """The term of a line and its posting list, from the line's fields."""
+    single = F.size(fields) == 1
+    return (
+        F.when(single, F.lit(BLANK_TERM)).otherwise(F.get(fields, 0)),
+        F.when(single, F.get(fields, 0)).otherwise(F.get(fields, 1)),
+    )
+
+
+def lines_of_terms(lines: DataFrame, terms: Iterable[str]) -> DataFrame:
+    """Raw lines of a few terms, found without parsing any posting list."""
+    return lines.where(_term_and_listing(fields_of("line"))[0].isin(sorted(set(terms))))
+
+
 def parse_index_lines(lines: DataFrame, as_text: bool = False) -> DataFrame:
     """``line_id, term, postings, df, reject_reason``, one row per input line.
 
@@ -39,8 +53,7 @@ def parse_index_lines(lines: DataFrame, as_text: bool = False) -> DataFrame:
     """
     fields = fields_of("line")
     n_fields = F.size(fields)
-    term = F.when(n_fields == 1, F.lit(BLANK_TERM)).otherwise(F.get(fields, 0))
-    listing = F.when(n_fields == 1, F.get(fields, 0)).otherwise(F.get(fields, 1))
+    term, listing = _term_and_listing(fields)
     items = F.split(F.regexp_replace(listing, ",+$", ""), ",", -1)
 
     staged = lines.select(

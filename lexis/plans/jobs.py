@@ -253,7 +253,7 @@ def search_index_lines(
     the best hits only.
     """
     distinct = se.query_words(words)
-    parsed = il.parse_index_lines(lines)
+    parsed = il.parse_index_lines(il.lines_of_terms(lines, distinct))
     postings = il.chosen_postings(il.latest_lines(parsed, distinct))
     ranked = se.search(ix.weigh_postings(postings), distinct, limit)
     write_scores_text(ranked, results_path)

@@ -124,3 +124,9 @@ def test_weighted_index_lines_agree_with_search(spark):
     postings = il.chosen_postings(il.latest_lines(il.parse_index_lines(lines)))
     rows = se.search(ix.weigh_postings(postings), ["zip", "00"]).collect()
     assert [(r.doc, r.score) for r in rows] == [("b.txt", 5.0)]
+
+
+def test_lines_of_a_few_terms_are_found_before_parsing(spark):
+    lines = [(1, "a\tx-1,1"), (2, " a  y-1,1"), (3, "ab\tx-1,1"), (4, "x-1,1"), (5, ""), (6, "b\ta-1,1"), (7, "a bad")]
+    raw = spark.createDataFrame(lines, "line_id long, line string")
+    assert sorted(r.line_id for r in il.lines_of_terms(raw, ["a", " "]).collect()) == [1, 2, 4, 7]
