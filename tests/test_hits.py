@@ -32,3 +32,10 @@ def test_docs_are_tested_where_their_postings_lie(spark, weighted, requests, scr
     holds = se.F.forall("terms", lambda word: se.F.array_contains("_terms", word))
     pairs = se._join_docs(postings, leads, ["weight"], holds)
     assert pairs.count() == 10 + 40 + 10 and "ENSURE_REQUIREMENTS" not in plan(pairs)
+
+
+def test_hits_of_all_versions_are_found_without_grouping_their_words(weighted, requests):
+    versions = weighted.selectExpr("term", "doc", "weight as now", "if(doc < 'd25', weight, null) as later")
+    hits = se.hits_by_version(versions, requests, ["now", "later"])
+    assert hits.where("now is not null").count() == 60 and hits.where("later is not null").count() == 5 + 5 + 5
+    assert "collect_list" not in plan(hits)
