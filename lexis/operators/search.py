@@ -184,7 +184,10 @@ def search_batch(weighted: DataFrame, requests: DataFrame, limit: int | None = N
     same words are answered and ranked once.
     """
     asked = group_requests(requests)
-    return hits_for_each_request(rank_hits(batch_hits(weighted, questions(asked)), limit), asked)
+    path = new_run_dir(weighted.sparkSession, "ranked")
+    # Written once, since they are counted before they are given to the requests.
+    rank_hits(batch_hits(weighted, questions(asked)), limit).write.parquet(path)
+    return hits_for_each_request(weighted.sparkSession.read.parquet(path), asked)
 
 
 def batch_hits(weighted: DataFrame, requests: DataFrame) -> DataFrame:

@@ -39,3 +39,8 @@ def test_hits_of_all_versions_are_found_without_grouping_their_words(weighted, r
     hits = se.hits_by_version(versions, requests, ["now", "later"])
     assert hits.where("now is not null").count() == 60 and hits.where("later is not null").count() == 5 + 5 + 5
     assert "collect_list" not in plan(hits)
+
+
+def test_best_hits_are_kept_while_they_are_given_to_the_requests(weighted, requests):
+    best = se.search_batch(weighted, requests, limit=2)
+    assert best.count() == 6 and "Window" not in plan(best)
