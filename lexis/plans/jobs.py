@@ -21,7 +21,7 @@ from lexis.operators import score_lines as sl
 from lexis.operators import search as se
 from lexis.operators import store as st
 from lexis.session import new_run_dir
-from lexis.sinks.tables import write_clustered
+from lexis.sinks.tables import write_clustered, write_hits
 from lexis.sinks.textio import write_lines, write_ranking_text, write_scores_text
 from lexis.sources.tables import spread
 
@@ -277,8 +277,8 @@ def answer_requests(weighted: DataFrame, requests: DataFrame, out_path: str, lim
 
     The hits ``query_id, doc, score, rank`` are written in the order the
     ranking produced them (by request, then rank), replacing earlier output.
-    ``limit`` keeps the best hits of each request only.
+    ``limit`` keeps the best hits of each request only. The copies of a hit that
+    many requests share take almost no space, see ``write_hits``.
     """
-    hits = se.search_batch(weighted, requests, limit)
-    hits.write.mode("overwrite").parquet(out_path)
+    write_hits(se.search_batch(weighted, requests, limit), out_path)
     return _spark(weighted).read.parquet(out_path)

@@ -28,3 +28,12 @@ def write_clustered(
     cols = list(cluster_by)
     ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     ranged.sortWithinPartitions(*cols).write.mode(mode).parquet(path)
+
+
+def write_hits(hits: DataFrame, path: str) -> None:
+    """Write the hits of many requests to ``path``, replacing earlier output.
+
+    Requests for the same words repeat each hit many times in a row. Zstandard
+    keeps such long runs in a few bytes, where Snappy needs some for each 64.
+    """
+    hits.write.mode("overwrite").option("compression", "zstd").parquet(path)

@@ -44,3 +44,12 @@ def test_hits_of_all_versions_are_found_without_grouping_their_words(weighted, r
 def test_best_hits_are_kept_while_they_are_given_to_the_requests(weighted, requests):
     best = se.search_batch(weighted, requests, limit=2)
     assert best.count() == 6 and "Window" not in plan(best)
+
+
+def written_files(folder):
+    return [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_written_answers_keep_long_runs_of_copies_small(weighted, requests, scratch):
+    assert jobs.answer_requests(weighted, requests, scratch + "/answers").count() == 60
+    assert all(name.endswith(".zstd.parquet") for name in written_files(scratch + "/answers"))
