@@ -53,3 +53,11 @@ def written_files(folder):
 def test_written_answers_keep_long_runs_of_copies_small(weighted, requests, scratch):
     assert jobs.answer_requests(weighted, requests, scratch + "/answers").count() == 60
     assert all(name.endswith(".zstd.parquet") for name in written_files(scratch + "/answers"))
+
+
+def test_answers_of_a_stream_keep_long_runs_of_copies_small(spark, weighted, requests, scratch):
+    asked = requests.selectExpr("query_id", "terms", "timestamp'2011-01-03 00:00:00' as asked_at", "'batch' as backend")
+    asked.write.parquet(scratch + "/asked")
+    sj.answer_requests_stream(spark, weighted, scratch + "/asked", scratch + "/out", scratch + "/progress")
+    assert sj.answered_hits(spark, scratch + "/out").count() == 60
+    assert all(name.endswith(".zstd.parquet") for name in written_files(scratch + "/out/hits"))
