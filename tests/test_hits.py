@@ -61,3 +61,10 @@ def test_answers_of_a_stream_keep_long_runs_of_copies_small(spark, weighted, req
     sj.answer_requests_stream(spark, weighted, scratch + "/asked", scratch + "/out", scratch + "/progress")
     assert sj.answered_hits(spark, scratch + "/out").count() == 60
     assert all(name.endswith(".zstd.parquet") for name in written_files(scratch + "/out/hits"))
+
+
+def test_closest_docs_are_found_without_shuffling_all_docs_of_the_words(spark, weighted):
+    known = spark.createDataFrame([(1, [(30, "a"), (40, "b")])], "query_id long, _known array<struct<_size: long, term: string>>")
+    top = se._docs_with_most_words(weighted, known)
+    assert [(r.top.matched, r.top.hits, r.top.best.doc, r.top.best.score) for r in top.collect()] == [(2, 10, "d20", 3.0)]
+    assert "Exchange" not in plan(top)
